@@ -61,7 +61,8 @@ def season_totals(box: DataFrame, teams: DataFrame | None = None, prefix: str =
     empty rows, and one ``groupBy`` computes both sums. A team without own
     (or opponent) rows gets zeros on that side, ``poss`` 0.0. Partial
     aggregation happens before the shuffle, so only one row per team-season
-    and task is exchanged however hot a team is.
+    and task is exchanged however hot a team is. Codes named only inside
+    other rows' game ids, and not listed in ``teams``, are left out.
     """
     home, away = game_codes()
     sides = F.filter(
@@ -82,6 +83,7 @@ def season_totals(box: DataFrame, teams: DataFrame | None = None, prefix: str =
         rows = rows.unionByName(empty)
     own = F.col("own")
     agg = rows.groupBy(*KEYS).agg(
+        F.count_if(own.isNull()).alias("_listed"),
         F.count_if(own).alias("games"),
         F.count_if(~own).alias("_op_rows"),
         *_sum_measures("", own),
@@ -97,7 +99,9 @@ def season_totals(box: DataFrame, teams: DataFrame | None = None, prefix: str =
         .alias(prefix + m)
         for m in MEASURES
     ]
-    return agg.select(*KEYS, "games", *own_cols, *op_cols)
+    # Codes seen only inside game ids of other teams' rows are not teams of the table.
+    keep = (F.col("games") > 0) | (F.col("_listed") > 0) if teams is not None else F.col("games") > 0
+    return agg.where(keep).select(*KEYS, "games", *own_cols, *op_cols)
 
 
 _SUMS = ", ".join(f"sum({m}) AS {m}" for m in COUNT_MEASURES)
