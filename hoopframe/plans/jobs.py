@@ -16,6 +16,10 @@ from hoopframe.operators import games as G
 from hoopframe.operators import teams as TM
 from hoopframe.operators import totals as TT
 from hoopframe.operators import venue as V
+from hoopframe.operators import ordering as O
+from hoopframe.operators import ranking as R
+from hoopframe.operators import stats as ST
+from hoopframe.plans import reports as RP
 from hoopframe.plans import season as S
 from hoopframe.schema import BOX_COLUMNS
 from hoopframe.session import scratch_path
@@ -158,3 +162,93 @@ def team_roster_job(spark: SparkSession, base: str) -> DataFrame:
 
 def league_shape_job(spark: SparkSession, base: str) -> DataFrame:
     return TM.league_shape(read_table(spark, base, "rosters"))
+
+
+# ---- reports over the team-season table ------------------------------------------
+
+# The season the reports compare with the one before it.
+CURRENT_SEASON = 2026
+
+
+def rank_comparison_job(spark: SparkSession, base: str) -> DataFrame:
+    return R.rank_comparison(team_stats_table(spark, base), ("win_pct", "netrtg"))
+
+
+def leaderboard_job(spark: SparkSession, base: str) -> DataFrame:
+    return R.leaderboard(team_stats_table(spark, base), "netrtg")
+
+
+def leaderboards_job(spark: SparkSession, base: str) -> DataFrame:
+    from hoopframe.schema import METRICS, VENUE_MEASURES
+
+    return R.leaderboards(team_stats_table(spark, base), METRICS + VENUE_MEASURES)
+
+
+def best_net_rating_job(spark: SparkSession, base: str) -> DataFrame:
+    return RP.best_net_rating(M.rating_metrics(season_sums(spark, base)))
+
+
+def metric_correlation_job(spark: SparkSession, base: str) -> DataFrame:
+    return ST.metric_correlation(team_stats_table(spark, base), "netrtg", "win_pct")
+
+
+def metric_fit_job(spark: SparkSession, base: str) -> DataFrame:
+    return ST.metric_fit(team_stats_table(spark, base), "netrtg", "win_pct")
+
+
+def season_pivot_job(spark: SparkSession, base: str) -> DataFrame:
+    return ST.season_pivot(team_stats_table(spark, base), "netrtg", [CURRENT_SEASON - 1, CURRENT_SEASON])
+
+
+def slope_pairs_job(spark: SparkSession, base: str) -> DataFrame:
+    wide = season_pivot_job(spark, base)
+    return ST.slope_pairs(wide, f"netrtg_{CURRENT_SEASON - 1}", f"netrtg_{CURRENT_SEASON}")
+
+
+def with_highlight_job(spark: SparkSession, base: str) -> DataFrame:
+    stats = team_stats_table(spark, base)
+    marks = RP.first_teams_marks(stats, CURRENT_SEASON)
+    return RP.with_highlight(stats.select("league", "season", "team"), marks).select(
+        "league", "season", "team", "highlight", "mark_idx"
+    )
+
+
+def scatter_table_job(spark: SparkSession, base: str) -> DataFrame:
+    return RP.scatter_table(
+        team_stats_table(spark, base), "netrtg", "win_pct", hue=F.col("home_win_advantage") > 0
+    )
+
+
+def slice_team_seasons_job(spark: SparkSession, base: str) -> DataFrame:
+    return RP.slice_team_seasons(
+        team_stats_table(spark, base), seasons=[CURRENT_SEASON - 1, CURRENT_SEASON],
+        columns=["league", "season", "team", "netrtg", "win_pct"],
+    )
+
+
+def describe_metrics_job(spark: SparkSession, base: str) -> DataFrame:
+    return RP.describe_metrics(team_stats_table(spark, base), read_table(spark, base, "metric_catalog"))
+
+
+def team_report_job(spark: SparkSession, base: str) -> DataFrame:
+    return RP.team_report(team_stats_table(spark, base))
+
+
+def wins_vs_rating_job(spark: SparkSession, base: str) -> DataFrame:
+    return RP.wins_vs_rating(team_stats_table(spark, base))
+
+
+def points_vs_rating_job(spark: SparkSession, base: str) -> DataFrame:
+    return RP.points_vs_rating(team_stats_table(spark, base))
+
+
+def season_to_season_change_job(spark: SparkSession, base: str) -> DataFrame:
+    return RP.season_to_season_change(team_stats_table(spark, base))
+
+
+def ordered_games_job(spark: SparkSession, base: str) -> DataFrame:
+    """The current box scores numbered per league in chronological order, home row first."""
+    box = current_box_scores(spark, base)
+    order = [F.col("season"), F.col("round"), F.col("game_id"),
+             (F.col("location") != F.lit("home_team")), F.col("team")]
+    return O.positions(box, ["league"], order).select(*BOX_COLUMNS, "position")
