@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.functions import metrics as M
+from hoopframe.operators import extract as X
 from hoopframe.operators import games as G
+from hoopframe.operators import schedules as SC
 from hoopframe.operators import teams as TM
 from hoopframe.operators import totals as TT
 from hoopframe.operators import venue as V
@@ -23,6 +25,7 @@ from hoopframe.plans import reports as RP
 from hoopframe.plans import season as S
 from hoopframe.schema import BOX_COLUMNS
 from hoopframe.session import scratch_path
+from hoopframe.sources import pages as P
 from hoopframe.sources.snapshots import latest_box_scores, read_snapshots
 from hoopframe.sources.tables import read_table
 
@@ -252,3 +255,94 @@ def ordered_games_job(spark: SparkSession, base: str) -> DataFrame:
     order = [F.col("season"), F.col("round"), F.col("game_id"),
              (F.col("location") != F.lit("home_team")), F.col("team")]
     return O.positions(box, ["league"], order).select(*BOX_COLUMNS, "position")
+
+
+# ---- game pages -------------------------------------------------------------------
+
+def manifest(spark: SparkSession, base: str) -> DataFrame:
+    return P.game_manifest(read_table(spark, base, "scrape_requests"), read_table(spark, base, "leagues"))
+
+
+def scanned_pages(spark: SparkSession, base: str) -> DataFrame:
+    return P.scan_pages(manifest(spark, base), read_table(spark, base, "game_pages"))
+
+
+def clean_roster(spark: SparkSession, base: str) -> DataFrame:
+    return TM.team_roster(read_table(spark, base, "rosters"))
+
+
+def game_manifest_job(spark: SparkSession, base: str) -> DataFrame:
+    return manifest(spark, base)
+
+
+def team_page_manifest_job(spark: SparkSession, base: str) -> DataFrame:
+    return P.team_page_manifest(read_table(spark, base, "rosters"), read_table(spark, base, "leagues"))
+
+
+def scan_pages_job(spark: SparkSession, base: str) -> DataFrame:
+    return scanned_pages(spark, base)
+
+
+def table_rows_job(spark: SparkSession, base: str) -> DataFrame:
+    return X.table_rows(read_table(spark, base, "game_pages"))
+
+
+def row_cells_job(spark: SparkSession, base: str) -> DataFrame:
+    return X.row_cells(X.table_rows(read_table(spark, base, "game_pages")))
+
+
+def game_teams_job(spark: SparkSession, base: str) -> DataFrame:
+    return X.game_teams(read_table(spark, base, "game_pages"))
+
+
+def totals_rows_job(spark: SparkSession, base: str) -> DataFrame:
+    return X.totals_rows(row_cells_job(spark, base))
+
+
+def parse_box_scores_job(spark: SparkSession, base: str) -> DataFrame:
+    return X.parse_box_scores(totals_rows_job(spark, base))
+
+
+def resolve_team_codes_job(spark: SparkSession, base: str) -> DataFrame:
+    return X.resolve_team_codes(read_table(spark, base, "game_pages"), clean_roster(spark, base))
+
+
+def page_rejects_job(spark: SparkSession, base: str) -> DataFrame:
+    return X.page_rejects(scanned_pages(spark, base), clean_roster(spark, base))
+
+
+def box_scores_from_pages_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the box scores of valid pages (partitioned) and the quarantine of the others; return the rows."""
+    rows, rejects = X.box_scores_from_pages(
+        scanned_pages(spark, base), clean_roster(spark, base), read_table(spark, base, "code_aliases"),
+        with_rejects=True,
+    )
+    out = scratch_path(spark, "page_box_scores")
+    rows.write.partitionBy("league", "season").parquet(out)
+    rejects.write.parquet(scratch_path(spark, "page_rejects"))
+    return spark.read.parquet(out).select(*BOX_COLUMNS)
+
+
+def page_layout_check_job(spark: SparkSession, base: str) -> DataFrame:
+    return X.page_layout_check(read_table(spark, base, "game_pages"))
+
+
+# ---- schedule pages ---------------------------------------------------------------
+
+def schedule_rows_job(spark: SparkSession, base: str) -> DataFrame:
+    pages = P.latest_pages(read_table(spark, base, "team_pages"))
+    return SC.schedule_rows(pages, TM.league_shape(read_table(spark, base, "rosters")))
+
+
+def parse_schedule_job(spark: SparkSession, base: str) -> DataFrame:
+    return SC.parse_schedule(schedule_rows_job(spark, base))
+
+
+def game_scores_from_pages_job(spark: SparkSession, base: str) -> DataFrame:
+    return SC.game_scores(
+        parse_schedule_job(spark, base), clean_roster(spark, base), read_table(spark, base, "code_aliases")
+    )
+
+
+def reconcile_scores_job(spark: SparkSession, base: str) -> DataFrame:
+    return SC.reconcile_scores(game_scores_from_pages_job(spark, base), results(spark, base))
