@@ -218,6 +218,40 @@ def page_rejects(scanned: DataFrame, roster: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("league", "season", "game_code", "url", "reason")
 
 
+def page_outcomes(scanned: DataFrame, roster: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per manifest game: two box-score rows for a valid page, else one row with the reason.
+
+    Columns: ``url, fetch_id, game_code, reason`` and the box-score columns
+    (NULL measures on a rejected game).
+    """
+    checked = _page_checks(scanned, roster)
+    sides = F.when(
+        F.col("reason").isNull(),
+        F.array(
+            F.struct(F.col("home_code").alias("team"), F.lit("home_team").alias("location"), F.get("stats", 0).alias("s")),
+            F.struct(F.col("away_code").alias("team"), F.lit("away_team").alias("location"), F.get("stats", 1).alias("s")),
+        ),
+    ).otherwise(F.array(F.struct(
+        F.lit(None).cast("string").alias("team"), F.lit(None).cast("string").alias("location"),
+        F.get("stats", 0).alias("s"),
+    )))
+    rows = checked.select(
+        "url", "fetch_id", "game_code", "reason", "league", "season", "round", "home_code", "away_code",
+        F.inline(sides),
+    ).select(
+        "url", "fetch_id", "game_code", "reason", "league", "season", "round", "team", "location",
+        "home_code", "away_code",
+        *[F.when(F.col("reason").isNull(), F.col("s")[m]).alias(m) for m in COUNT_MEASURES],
+        F.when(F.col("reason").isNull(), F.col("s")["poss"]).alias("poss"),
+    )
+    rows = apply_aliases(rows, aliases, team_cols=("team", "home_code", "away_code"), game_id_col=None)
+    game_id = F.when(
+        F.col("reason").isNull(),
+        F.concat_ws("_", F.col("season").cast("string"), F.col("round").cast("string"), "home_code", "away_code"),
+    )
+    return rows.withColumn("game_id", game_id).select("url", "fetch_id", "game_code", "reason", *BOX_COLUMNS)
+
+
 def box_scores_from_pages(scanned: DataFrame, roster: DataFrame, aliases: DataFrame, with_rejects: bool = False):
     """Typed box-score rows from the valid pages of a scanned manifest.
 
@@ -228,25 +262,10 @@ def box_scores_from_pages(scanned: DataFrame, roster: DataFrame, aliases: DataFr
     0.01. With ``with_rejects`` the quarantine table of ``page_rejects`` is
     returned too.
     """
-    checked = _page_checks(scanned, roster)
-    valid = checked.where(F.col("reason").isNull())
-    sides = F.array(
-        F.struct(F.col("home_code").alias("team"), F.lit("home_team").alias("location"), F.get("stats", 0).alias("s")),
-        F.struct(F.col("away_code").alias("team"), F.lit("away_team").alias("location"), F.get("stats", 1).alias("s")),
-    )
-    rows = valid.select(
-        "league", "season", "round", "home_code", "away_code", F.inline(sides)
-    ).select(
-        "league", "season", "round", "team", "location", "home_code", "away_code",
-        *[F.col("s")[m].alias(m) for m in COUNT_MEASURES], F.col("s")["poss"].alias("poss"),
-    )
-    rows = apply_aliases(rows, aliases, team_cols=("team", "home_code", "away_code"), game_id_col=None)
-    rows = rows.withColumn(
-        "game_id",
-        F.concat_ws("_", F.col("season").cast("string"), F.col("round").cast("string"), "home_code", "away_code"),
-    ).select(*BOX_COLUMNS)
+    outcomes = page_outcomes(scanned, roster, aliases)
+    rows = outcomes.where(F.col("reason").isNull()).select(*BOX_COLUMNS)
     if with_rejects:
-        rejects = checked.where(F.col("reason").isNotNull()).select("league", "season", "game_code", "url", "reason")
+        rejects = outcomes.where(F.col("reason").isNotNull()).select("league", "season", "game_code", "url", "reason")
         return rows, rejects
     return rows
 

@@ -23,10 +23,11 @@ from hoopframe.operators import ranking as R
 from hoopframe.operators import stats as ST
 from hoopframe.plans import reports as RP
 from hoopframe.plans import season as S
+from hoopframe.plans import storage as STORE
 from hoopframe.schema import BOX_COLUMNS
 from hoopframe.session import scratch_path
 from hoopframe.sources import pages as P
-from hoopframe.sources.snapshots import latest_box_scores, read_snapshots
+from hoopframe.sources.snapshots import latest_box_scores, read_snapshots, write_box_scores
 from hoopframe.sources.tables import read_table
 
 
@@ -346,3 +347,56 @@ def game_scores_from_pages_job(spark: SparkSession, base: str) -> DataFrame:
 
 def reconcile_scores_job(spark: SparkSession, base: str) -> DataFrame:
     return SC.reconcile_scores(game_scores_from_pages_job(spark, base), results(spark, base))
+
+
+# ---- storage ------------------------------------------------------------------------
+
+# Deliveries loaded before this instant form the initial store of the refresh job.
+REFRESH_CUTOFF = "2026-11-01 00:00:00"
+
+
+def write_box_scores_job(spark: SparkSession, base: str) -> DataFrame:
+    """Persist the current table as partitioned Parquet and per league-season CSV snapshots; read it back."""
+    table = scratch_path(spark, "box_table")
+    write_box_scores(current_box_scores(spark, base), table, scratch_path(spark, "box_csv"))
+    return spark.read.parquet(table).select(*BOX_COLUMNS)
+
+
+def refresh_box_scores_job(spark: SparkSession, base: str) -> DataFrame:
+    """Store the deliveries before the cutoff, then upsert every later delivery in order."""
+    snaps = read_table(spark, base, "box_snapshots")
+    cutoff = F.to_timestamp(F.lit(REFRESH_CUTOFF))
+    store = scratch_path(spark, "box_store")
+    STORE.initialize_store(spark, store, snaps.where(F.col("loaded_at") < cutoff))
+    return STORE.refresh_box_scores(spark, store, snaps, since=cutoff)
+
+
+def load_teams_stats_job(spark: SparkSession, base: str) -> DataFrame:
+    """Cached load of the 37-column season table: only league-seasons missing from the store are computed."""
+    snaps = read_table(spark, base, "box_snapshots")
+    teams = roster_team_seasons(spark, base)
+    store = scratch_path(spark, "teams_stats")
+
+    def missing(existing):
+        wanted = snaps.select("league", "season").union(teams.select("league", "season")).distinct()
+        if existing is not None:
+            wanted = wanted.join(existing.select("league", "season").distinct(), ["league", "season"], "left_anti")
+        box = latest_box_scores(snaps.join(wanted, ["league", "season"], "left_semi"))
+        return S.team_stats(box, teams.join(wanted, ["league", "season"], "left_semi"))
+
+    out = STORE.load_dataset(spark, "teams_stats", store, missing)
+    return out.select(*S.TEAM_STATS_COLUMNS)
+
+
+def load_games_scores_job(spark: SparkSession, base: str) -> DataFrame:
+    """Cached load of schedule-page scores: games already stored (by game id) are skipped."""
+    scores = game_scores_from_pages_job(spark, base)
+    store = scratch_path(spark, "games_scores")
+
+    def missing(existing):
+        return scores if existing is None else scores.join(existing.select("game_id"), "game_id", "left_anti")
+
+    STORE.load_dataset(spark, "games_scores", store, missing)
+    out = STORE.load_dataset(spark, "games_scores", store, missing)
+    return out.select("league", "game_id", "season", "round", "home_team", "away_team",
+                      "home_score", "away_score", "winner")

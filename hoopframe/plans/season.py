@@ -11,7 +11,7 @@ from hoopframe.operators.joins import join_one_to_one
 from hoopframe.operators.teams import roster_teams, team_roster
 from hoopframe.operators.totals import season_totals
 from hoopframe.operators.venue import home_advantage
-from hoopframe.schema import TEAM_SEASON_KEYS, TEAM_SEASON_STATS_COLUMNS
+from hoopframe.schema import TEAM_SEASON_KEYS, TEAM_SEASON_STATS_COLUMNS, TEAM_STATS_COLUMNS
 
 
 def teams_of_roster(rosters: DataFrame, aliases: DataFrame) -> DataFrame:
