@@ -32,7 +32,7 @@ def snapshot_name(league: Column, season: Column, rounds: Column) -> Column:
     return F.format_string("%s/games_stats_%d_r%d.csv", league, season, rounds)
 
 
-def latest_box_scores(snapshots: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
+def latest_box_scores(snapshots: DataFrame, keep_loaded_at: bool = False, conflicts: str = "fail") -> DataFrame:
     """One row per ``(game_id, team)``: its copy with the latest ``loaded_at``.
 
     Copies equal in every column count once. Copies sharing the latest
@@ -48,20 +48,26 @@ def latest_box_scores(snapshots: DataFrame, keep_loaded_at: bool = False) -> Dat
     so a key with very many copies is combined map-side.
     """
     ts = F.unix_micros(F.col("loaded_at"))
-    values, conflicts = [], []
+    values, disagreements = [], []
     for c in _VALUE_COLUMNS:
         hi = F.max(F.struct(ts.alias("t"), F.col(c).alias("v"))).getField("v")
         lo = F.min(
             F.struct((-ts).alias("t"), F.col(c).isNull().alias("n"), F.col(c).alias("v"))
         ).getField("v")
         values.append(hi.alias(c))
-        conflicts.append(~hi.eqNullSafe(lo))
+        disagreements.append(~hi.eqNullSafe(lo))
     extra = [F.max("loaded_at").alias("loaded_at")] if keep_loaded_at else []
+    if "conflict" in snapshots.columns:
+        carried = F.max(F.struct(ts.alias("t"), F.col("conflict").alias("v"))).getField("v")
+        disagreements.append(F.coalesce(carried, F.lit(False)))
     # The conflict flag is an output of the aggregate itself, so the check
     # below filters on one plain attribute.
     merged = snapshots.groupBy("game_id", "team").agg(
-        *values, *extra, reduce(lambda a, b: a | b, conflicts).alias("_conflict")
+        *values, *extra, reduce(lambda a, b: a | b, disagreements).alias("_conflict")
     )
+    if conflicts == "keep":
+        return merged.select(*BOX_COLUMNS, *(["loaded_at"] if keep_loaded_at else []),
+                             F.col("_conflict").alias("conflict"))
     merged = merged.where(
         fail_when(
             F.col("_conflict"),
