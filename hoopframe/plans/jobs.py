@@ -27,7 +27,7 @@ from hoopframe.plans import storage as STORE
 from hoopframe.schema import BOX_COLUMNS
 from hoopframe.session import scratch_path
 from hoopframe.sources import pages as P
-from hoopframe.sources.snapshots import latest_box_scores, read_snapshots, write_box_scores
+from hoopframe.sources.snapshots import latest_box_scores, read_snapshots, write_box_scores, write_partitioned
 from hoopframe.sources.tables import read_table
 
 
@@ -53,7 +53,7 @@ def results(spark: SparkSession, base: str) -> DataFrame:
 def latest_box_scores_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the current box-score table partitioned by league and season; return it."""
     path = scratch_path(spark, "box_scores")
-    current_box_scores(spark, base).write.partitionBy("league", "season").parquet(path)
+    write_partitioned(current_box_scores(spark, base), path)
     return spark.read.parquet(path).select(*BOX_COLUMNS)
 
 
@@ -150,7 +150,7 @@ def team_stats_table(spark: SparkSession, base: str) -> DataFrame:
 def team_season_stats_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the 50-column team-season table partitioned by league and season; return it."""
     path = scratch_path(spark, "team_season_stats")
-    team_stats_table(spark, base).write.partitionBy("league", "season").parquet(path)
+    write_partitioned(team_stats_table(spark, base), path)
     return spark.read.parquet(path).select(*S.TEAM_SEASON_STATS_COLUMNS)
 
 
@@ -319,7 +319,7 @@ def box_scores_from_pages_job(spark: SparkSession, base: str) -> DataFrame:
         with_rejects=True,
     )
     out = scratch_path(spark, "page_box_scores")
-    rows.write.partitionBy("league", "season").parquet(out)
+    write_partitioned(rows, out)
     rejects.write.parquet(scratch_path(spark, "page_rejects"))
     return spark.read.parquet(out).select(*BOX_COLUMNS)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoopframe.functions.columns import fail_when
@@ -38,36 +38,35 @@ def latest_box_scores(snapshots: DataFrame, keep_loaded_at: bool = False, confli
     Copies equal in every column count once. Copies sharing the latest
     ``loaded_at`` that differ only where one of them is NULL are the same
     record with a missing cell, and merge column by column into the non-NULL
-    value; two different non-NULL values fail the job, naming the key.
-    Keys missing from newer snapshots are kept from older ones.
-
-    One aggregation: each column takes ``max(struct(ts, value))`` (the largest
-    value among the newest copies; NULL sorts first) and
-    ``min(struct(-ts, isnull, value))`` (the smallest non-NULL one). They
-    differ only on a conflict. Partial aggregation runs before the shuffle,
-    so a key with very many copies is combined map-side.
+    value; two different non-NULL values fail the job, naming the key (or,
+    with ``conflicts="keep"``, set a ``conflict`` flag). Keys missing from
+    newer snapshots are kept from older ones.
+
+    One shuffle on ``(game_id, team)``: a window finds each key's newest
+    ``loaded_at``, and the aggregate that follows reuses that partitioning.
+    Per column, ``max`` and ``min`` skip NULLs, so they differ only on a
+    real conflict. A key's copies are bounded by its deliveries, so no task
+    holds more than one team-game's history per key.
     """
-    ts = F.unix_micros(F.col("loaded_at"))
+    newest = Window.partitionBy("game_id", "team")
+    latest = snapshots.withColumn("_newest", F.max("loaded_at").over(newest)).where(
+        F.col("loaded_at") == F.col("_newest")
+    )
     values, disagreements = [], []
     for c in _VALUE_COLUMNS:
-        hi = F.max(F.struct(ts.alias("t"), F.col(c).alias("v"))).getField("v")
-        lo = F.min(
-            F.struct((-ts).alias("t"), F.col(c).isNull().alias("n"), F.col(c).alias("v"))
-        ).getField("v")
-        values.append(hi.alias(c))
-        disagreements.append(~hi.eqNullSafe(lo))
+        values.append(F.max(c).alias(c))
+        disagreements.append(F.coalesce(F.max(c) != F.min(c), F.lit(False)))
     extra = [F.max("loaded_at").alias("loaded_at")] if keep_loaded_at else []
     if "conflict" in snapshots.columns:
-        carried = F.max(F.struct(ts.alias("t"), F.col("conflict").alias("v"))).getField("v")
-        disagreements.append(F.coalesce(carried, F.lit(False)))
+        disagreements.append(F.coalesce(F.max("conflict"), F.lit(False)))
     # The conflict flag is an output of the aggregate itself, so the check
     # below filters on one plain attribute.
-    merged = snapshots.groupBy("game_id", "team").agg(
+    merged = latest.groupBy("game_id", "team").agg(
         *values, *extra, reduce(lambda a, b: a | b, disagreements).alias("_conflict")
     )
+    kept = ["loaded_at"] if keep_loaded_at else []
     if conflicts == "keep":
-        return merged.select(*BOX_COLUMNS, *(["loaded_at"] if keep_loaded_at else []),
-                             F.col("_conflict").alias("conflict"))
+        return merged.select(*BOX_COLUMNS, *kept, F.col("_conflict").alias("conflict"))
     merged = merged.where(
         fail_when(
             F.col("_conflict"),
@@ -77,7 +76,22 @@ def latest_box_scores(snapshots: DataFrame, keep_loaded_at: bool = False, confli
             ),
         )
     )
-    return merged.select(*BOX_COLUMNS, *(["loaded_at"] if keep_loaded_at else []))
+    return merged.select(*BOX_COLUMNS, *kept)
+
+
+def write_partitioned(df: DataFrame, path: str, keys=("league", "season"), mode: str = "errorifexists",
+                      dynamic: bool = False) -> None:
+    """Write ``df`` as Parquet partitioned by ``keys``, a few well-sized files per partition.
+
+    The rebalance hint shuffles rows to their partition's writers; adaptive
+    execution coalesces small partitions and splits a skewed one, so a
+    league-season holding a large share of the rows is written by several
+    tasks instead of one, and small ones do not spray one file per task.
+    """
+    writer = df.hint("rebalance", *keys).write.mode(mode)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*keys).parquet(path)
 
 
 def read_snapshots(snapshots: DataFrame, requests: DataFrame) -> DataFrame:
@@ -147,7 +161,7 @@ def write_box_scores(box: DataFrame, table_path: str, csv_root: str | None = Non
     ``read_snapshot_files`` reads it back. The CSV is written once with
     ``partitionBy`` and its folders are then renamed, a metadata operation.
     """
-    box.write.mode("overwrite").partitionBy("league", "season").parquet(table_path)
+    write_partitioned(box, table_path, mode="overwrite")
     if csv_root is None:
         return
     spark = box.sparkSession

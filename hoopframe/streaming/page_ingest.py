@@ -19,6 +19,7 @@ from hoopframe.plans import storage as STORE
 from hoopframe.schema import BOX_COLUMNS
 from hoopframe.session import scratch_path
 from hoopframe.sources.pages import scan_pages
+from hoopframe.sources.snapshots import write_partitioned
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -45,7 +46,7 @@ def merge_outcomes(spark: SparkSession, store_path: str, batch: DataFrame, manif
     )
     merged = new.join(latest, ["url", "fetch_id"], "left_semi").dropDuplicates(["url", "fetch_id", "location"])
     staging = scratch_path(spark, "page_outcomes_staging")
-    merged.write.partitionBy("league", "season").parquet(staging)
+    write_partitioned(merged, staging)
     staged = spark.read.parquet(staging).select(*new.columns)
     if not staged.isEmpty():
         STORE.replace_partitions(staged, store_path)
