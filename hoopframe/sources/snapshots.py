@@ -211,3 +211,13 @@ FROM (
 WHERE loaded_at = newest
 GROUP BY game_id, team
 """
+
+
+# DuckDB text of ``read_snapshots``: rows of the snapshot each request names, equal rows once.
+READ_SNAPSHOTS_SQL = """
+SELECT DISTINCT snapshot, league, game_id, season, round, team, location, mts, pts, fg2m, fg2a, fg3m, fg3a,
+       ftm, fta, oreb, dreb, reb, ast, stl, tov, blk, blka, pf, pfd, pir, poss
+FROM box_snapshots
+WHERE snapshot IN (SELECT league || '/games_stats_' || season || '_r' || done_rounds || '.csv'
+                   FROM scrape_requests)
+"""
