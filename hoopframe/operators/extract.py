@@ -194,10 +194,17 @@ def resolve_team_codes(pages: DataFrame, roster: DataFrame) -> DataFrame:
     return resolve_names(names, roster, "name").select("fetch_id", "side", "name", "site_code")
 
 
-def _page_checks(scanned: DataFrame, roster: DataFrame) -> DataFrame:
-    """Manifest rows with their parsed page, resolved codes and the first failing check."""
-    pages = scanned.where(F.col("found")).select("fetch_id", "url", "html")
-    parsed = parsed_pages(pages).drop("url", "texts")
+def _page_checks(scanned: DataFrame, roster: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    """Manifest rows with their parsed page, resolved codes and the first failing check.
+
+    With ``pages``, ``scanned`` needs only the manifest columns with
+    ``fetch_id`` and ``found``: every page is parsed where it is read and
+    only its parsed header and totals rows are joined on ``fetch_id``, so no
+    HTML crosses a shuffle.
+    """
+    if pages is None:
+        pages = scanned.where(F.col("found")).select("fetch_id", "url", "html")
+    parsed = parsed_pages(pages.select("fetch_id", "url", "html")).drop("url", "texts")
     manifest = scanned.drop("html")
     j = manifest.join(parsed, "fetch_id", "left")
     j = _with_resolved(j, roster)
@@ -212,19 +219,19 @@ def _page_checks(scanned: DataFrame, roster: DataFrame) -> DataFrame:
     return j.withColumn("reason", reason)
 
 
-def page_rejects(scanned: DataFrame, roster: DataFrame) -> DataFrame:
+def page_rejects(scanned: DataFrame, roster: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Manifest games whose page is missing or invalid, with the first failing reason."""
-    checked = _page_checks(scanned, roster)
+    checked = _page_checks(scanned, roster, pages)
     return checked.where(F.col("reason").isNotNull()).select("league", "season", "game_code", "url", "reason")
 
 
-def page_outcomes(scanned: DataFrame, roster: DataFrame, aliases: DataFrame) -> DataFrame:
+def page_outcomes(scanned: DataFrame, roster: DataFrame, aliases: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Per manifest game: two box-score rows for a valid page, else one row with the reason.
 
     Columns: ``url, fetch_id, game_code, reason`` and the box-score columns
     (NULL measures on a rejected game).
     """
-    checked = _page_checks(scanned, roster)
+    checked = _page_checks(scanned, roster, pages)
     sides = F.when(
         F.col("reason").isNull(),
         F.array(
@@ -252,7 +259,8 @@ def page_outcomes(scanned: DataFrame, roster: DataFrame, aliases: DataFrame) ->
     return rows.withColumn("game_id", game_id).select("url", "fetch_id", "game_code", "reason", *BOX_COLUMNS)
 
 
-def box_scores_from_pages(scanned: DataFrame, roster: DataFrame, aliases: DataFrame, with_rejects: bool = False):
+def box_scores_from_pages(scanned: DataFrame, roster: DataFrame, aliases: DataFrame, with_rejects: bool = False,
+                          pages: DataFrame | None = None):
     """Typed box-score rows from the valid pages of a scanned manifest.
 
     A valid page has exactly two Totals rows with 17 parsable cells and two
@@ -262,7 +270,11 @@ def box_scores_from_pages(scanned: DataFrame, roster: DataFrame, aliases: DataFr
     0.01. With ``with_rejects`` the quarantine table of ``page_rejects`` is
     returned too.
     """
-    outcomes = page_outcomes(scanned, roster, aliases)
+    return split_outcomes(page_outcomes(scanned, roster, aliases, pages), with_rejects)
+
+
+def split_outcomes(outcomes: DataFrame, with_rejects: bool = False):
+    """Box-score rows of valid pages and, with ``with_rejects``, the quarantine rows of the others."""
     rows = outcomes.where(F.col("reason").isNull()).select(*BOX_COLUMNS)
     if with_rejects:
         rejects = outcomes.where(F.col("reason").isNotNull()).select("league", "season", "game_code", "url", "reason")

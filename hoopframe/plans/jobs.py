@@ -308,16 +308,30 @@ def resolve_team_codes_job(spark: SparkSession, base: str) -> DataFrame:
     return X.resolve_team_codes(read_table(spark, base, "game_pages"), clean_roster(spark, base))
 
 
+def manifest_fetches(spark: SparkSession, base: str) -> DataFrame:
+    """Manifest games with the fetch id of their latest page; only keys are shuffled."""
+    return scanned_pages(spark, base).drop("html")
+
+
 def page_rejects_job(spark: SparkSession, base: str) -> DataFrame:
-    return X.page_rejects(scanned_pages(spark, base), clean_roster(spark, base))
+    return X.page_rejects(
+        manifest_fetches(spark, base), clean_roster(spark, base), read_table(spark, base, "game_pages")
+    )
 
 
 def box_scores_from_pages_job(spark: SparkSession, base: str) -> DataFrame:
-    """Write the box scores of valid pages (partitioned) and the quarantine of the others; return the rows."""
-    rows, rejects = X.box_scores_from_pages(
-        scanned_pages(spark, base), clean_roster(spark, base), read_table(spark, base, "code_aliases"),
-        with_rejects=True,
+    """Write the box scores of valid pages (partitioned) and the quarantine of the others; return the rows.
+
+    The per-game outcomes are staged once in the shared folder, so pages are
+    parsed once for both outputs.
+    """
+    outcomes = X.page_outcomes(
+        manifest_fetches(spark, base), clean_roster(spark, base), read_table(spark, base, "code_aliases"),
+        pages=read_table(spark, base, "game_pages"),
     )
+    staged = scratch_path(spark, "page_outcomes")
+    outcomes.write.parquet(staged)
+    rows, rejects = X.split_outcomes(spark.read.parquet(staged), with_rejects=True)
     out = scratch_path(spark, "page_box_scores")
     write_partitioned(rows, out)
     rejects.write.parquet(scratch_path(spark, "page_rejects"))
