@@ -34,8 +34,11 @@ def merge_outcomes(spark: SparkSession, store_path: str, batch: DataFrame, manif
     """Merge one batch of pages into the outcome store (latest fetch per url wins)."""
     pages = batch.select("fetch_id", "url", "html", "fetched_at")
     wanted = manifest.join(pages.select("url").distinct(), "url", "left_semi")
-    scanned = scan_pages(wanted, pages).where(F.col("found"))
-    new = page_outcomes(scanned, roster, aliases).join(pages.select("fetch_id", "fetched_at"), "fetch_id")
+    # Only keys join the manifest; each page is parsed where it is read.
+    scanned = scan_pages(wanted, pages).drop("html").where(F.col("found"))
+    new = page_outcomes(scanned, roster, aliases, pages=pages).join(
+        pages.select("fetch_id", "fetched_at"), "fetch_id"
+    )
     if STORE.path_exists(spark, store_path):
         # Whole touched partitions are rewritten, so all their stored rows take part.
         parts = STORE.touched_partitions(new)
