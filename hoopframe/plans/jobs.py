@@ -250,6 +250,11 @@ def season_to_season_change_job(spark: SparkSession, base: str) -> DataFrame:
     return RP.season_to_season_change(team_stats_table(spark, base))
 
 
+def standings_by_round_job(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative record and ratings of every team after each round, over complete games."""
+    return RP.standings_by_round(G.pair_opponents(current_box_scores(spark, base)))
+
+
 def ordered_games_job(spark: SparkSession, base: str) -> DataFrame:
     """The current box scores numbered per league in chronological order, home row first."""
     box = current_box_scores(spark, base)

@@ -6,6 +6,7 @@ and restates the report's definition in plain SQL. The test suite compares
 the Spark jobs with these statements over the same source tables.
 """
 
+from hoopframe.plans.game_sql import PAIR_OPPONENTS_SQL
 from hoopframe.plans.sql import RATING_METRICS_SQL, TEAM_SEASON_STATS_SQL
 from hoopframe.schema import ALL_MEASURES, METRICS, VENUE_MEASURES
 from hoopframe.sources.snapshots import LATEST_BOX_SCORES_SQL
@@ -221,3 +222,25 @@ SELECT *, row_number() OVER (
 ) AS position
 FROM b
 """
+
+STANDINGS_BY_ROUND_SQL = f"""
+WITH p AS ({PAIR_OPPONENTS_SQL}),
+r AS (
+  SELECT league, season, team, round, count(*) AS g, count_if(pts > op_pts) AS w, sum(pts) AS p,
+         sum(op_pts) AS op,
+         sum(CAST(round(poss * 100) AS BIGINT) + CAST(round(op_poss * 100) AS BIGINT)) AS h
+  FROM p GROUP BY league, season, team, round
+),
+c AS (
+  SELECT league, season, team, round,
+         CAST(sum(g) OVER w AS BIGINT) AS games, CAST(sum(w) OVER w AS BIGINT) AS wins,
+         CAST(sum(p) OVER w AS BIGINT) AS cp, CAST(sum(op) OVER w AS BIGINT) AS cop,
+         CAST(sum(h) OVER w AS BIGINT) AS ch
+  FROM r
+  WINDOW w AS (PARTITION BY league, season, team ORDER BY round ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT league, season, team, round, games, wins, 100.0 * wins / nullif(games, 0) AS win_pct,
+       100.0 * cp / nullif(ch / 200.0, 0) AS ortg, 100.0 * cop / nullif(ch / 200.0, 0) AS drtg,
+       100.0 * cp / nullif(ch / 200.0, 0) - 100.0 * cop / nullif(ch / 200.0, 0) AS netrtg
+FROM c
+"""

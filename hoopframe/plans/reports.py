@@ -150,3 +150,40 @@ def season_to_season_change(df: DataFrame, metrics=CHANGE_METRICS) -> DataFrame:
         "league", "team", "season", "metric", "left", F.col("value").alias("right"),
         connected.alias("connected"), F.when(connected, F.col("value") - F.col("left")).alias("delta"),
     )
+
+
+def standings_by_round(paired: DataFrame) -> DataFrame:
+    """Each team's record and ratings as of every round it played, over complete games.
+
+    ``paired`` is the output of ``pair_opponents``. Per (league, season,
+    team, round) the games of that round are summed (a postponed game
+    counts in its original round); running sums over rounds then give
+    ``games``, ``wins`` (more points than the opponent), ``win_pct`` and the
+    ratings on cumulative sums: ``ortg = 100 * pts / possessions``, ``drtg``
+    likewise for points conceded, ``netrtg = ortg - drtg``, where a game's
+    possessions are the mean of both sides' estimates (summed exactly in
+    hundredths). The window holds one team-season, a few dozen rounds, and
+    follows the aggregate's partitioning.
+    """
+    hundredths = F.round(F.col("poss") * 100).cast("long") + F.round(F.col("op_poss") * 100).cast("long")
+    per_round = paired.groupBy(*KEYS, "round").agg(
+        F.count(F.lit(1)).alias("g"),
+        F.count_if(F.col("pts") > F.col("op_pts")).alias("w"),
+        F.sum("pts").alias("p"),
+        F.sum("op_pts").alias("op"),
+        F.sum(hundredths).alias("h"),
+    )
+    upto = Window.partitionBy(*KEYS).orderBy("round").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_round.select(
+        *KEYS, "round", *[F.sum(c).over(upto).alias(f"cum_{c}") for c in ("g", "w", "p", "op", "h")]
+    )
+    possessions = F.col("cum_h") / F.lit(200.0)
+    ortg = F.try_divide(F.lit(100.0) * F.col("cum_p"), possessions)
+    drtg = F.try_divide(F.lit(100.0) * F.col("cum_op"), possessions)
+    return running.select(
+        *KEYS, "round",
+        F.col("cum_g").alias("games"),
+        F.col("cum_w").alias("wins"),
+        F.try_divide(F.lit(100.0) * F.col("cum_w"), F.col("cum_g")).alias("win_pct"),
+        ortg.alias("ortg"), drtg.alias("drtg"), (ortg - drtg).alias("netrtg"),
+    )

@@ -26,6 +26,7 @@ CASES = [
     (J.points_vs_rating_job, Q.POINTS_VS_RATING_SQL),
     (J.season_to_season_change_job, Q.SEASON_TO_SEASON_CHANGE_SQL),
     (J.ordered_games_job, Q.ORDERED_GAMES_SQL),
+    (J.standings_by_round_job, Q.STANDINGS_BY_ROUND_SQL),
 ]
 
 
