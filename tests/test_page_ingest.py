@@ -99,3 +99,21 @@ def test_page_rejects(spark, scale):
     _, want = expected(scale)
     got = [tuple(r) for r in J.page_rejects_job(spark, data_dir(scale)).collect()]
     assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_resolve_team_codes(spark, scale):
+    names = {}
+    for r in sorted(_table(scale, "rosters"), key=lambda r: r["season"]):
+        names[(r["league"], roster_name(r["team_name"]))] = r["site_code"]
+    want = []
+    for p in _table(scale, "game_pages"):
+        league = re.match(r"[a-z]+://stats\.([^./]+)\.", p["url"])[1].upper()
+        texts = page_rows(p["html"])
+        at = lambda i: texts[i] if i < len(texts) else None
+        h = 2 if at(1) and "By Quarter" in at(1) else 3 if at(2) and "By Quarter" in at(2) else 1
+        for side, i in (("home", h), ("away", h + 1)):
+            name = None if at(i) is None else club_name(at(i))
+            want.append((p["fetch_id"], side, name, None if name is None else names.get((league, name.lower()))))
+    got = [tuple(r) for r in J.resolve_team_codes_job(spark, data_dir(scale)).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
