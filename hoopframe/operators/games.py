@@ -12,27 +12,25 @@ def game_results(box: DataFrame) -> DataFrame:
     """One row per home row with the away side's points, mean possessions and win flags.
 
     Home rows are left-joined to the away rows of the same game whose team
-    differs; both sides are keyed by ``(league, season, game_id)``, at most a
-    few rows per game. A lone home row keeps NULL away columns and 0 flags; a
-    lone away row is absent. A tie is a win for nobody.
+    differs, at most a few rows per game. The join key is ``game_id`` alone:
+    the id holds the season and two team codes unique across leagues, so it
+    fixes league and season, and a box table partitioned by game id (as
+    ``latest_box_scores`` leaves it) joins without a shuffle. A lone home row
+    keeps NULL away columns and 0 flags; a lone away row is absent. A tie is
+    a win for nobody.
     """
     h = box.where(F.col("location") == HOME).select(
         "league", "season", "game_id",
         F.col("team").alias("home_team"), F.col("pts").alias("home_points"), F.col("poss").alias("home_poss"),
     )
     a = box.where(F.col("location") == AWAY).select(
-        "league", "season", "game_id",
+        F.col("game_id").alias("away_game_id"),
         F.col("team").alias("away_team"), F.col("pts").alias("away_points"), F.col("poss").alias("away_poss"),
     )
-    j = h.join(
-        a,
-        (h.league == a.league) & (h.season == a.season) & (h.game_id == a.game_id)
-        & (h.home_team != a.away_team),
-        "left",
-    )
+    j = h.join(a, (F.col("game_id") == F.col("away_game_id")) & (F.col("home_team") != F.col("away_team")), "left")
     hp, ap = F.col("home_points"), F.col("away_points")
     return j.select(
-        h.league, h.season, h.game_id, "home_team", "away_team", "home_points", "away_points",
+        "league", "season", "game_id", "home_team", "away_team", "home_points", "away_points",
         ((F.col("home_poss") + F.col("away_poss")) / F.lit(2.0)).alias("poss"),
         F.when(hp > ap, 1).otherwise(0).cast("int").alias("home_win"),
         F.when(ap > hp, 1).otherwise(0).cast("int").alias("away_win"),
@@ -42,19 +40,14 @@ def game_results(box: DataFrame) -> DataFrame:
 def pair_opponents(box: DataFrame) -> DataFrame:
     """Give each team-game row its opponent's team, venue and twenty measures.
 
-    An inner join of home rows to away rows per ``(league, season, game_id)``,
-    then both viewpoints of each pair from one ``inline``: games lacking a
-    side give nothing.
+    An inner join of home rows to away rows on ``game_id`` (which fixes
+    league and season, see ``game_results``), then both viewpoints of each
+    pair from one ``inline``: games lacking a side give nothing.
     """
     side = [F.col(c) for c in BOX_COLUMNS]
-    h = box.where(F.col("location") == HOME).select(F.struct(*side).alias("h"))
-    a = box.where(F.col("location") == AWAY).select(F.struct(*side).alias("a"))
-    j = h.join(
-        a,
-        (F.col("h.league") == F.col("a.league")) & (F.col("h.season") == F.col("a.season"))
-        & (F.col("h.game_id") == F.col("a.game_id")),
-        "inner",
-    )
+    h = box.where(F.col("location") == HOME).select("game_id", F.struct(*side).alias("h"))
+    a = box.where(F.col("location") == AWAY).select(F.col("game_id").alias("_away_game"), F.struct(*side).alias("a"))
+    j = h.join(a, F.col("game_id") == F.col("_away_game"), "inner")
 
     def view(me: str, op: str):
         return F.struct(

@@ -42,14 +42,18 @@ def latest_box_scores(snapshots: DataFrame, keep_loaded_at: bool = False, confli
     with ``conflicts="keep"``, set a ``conflict`` flag). Keys missing from
     newer snapshots are kept from older ones.
 
-    One shuffle on ``(game_id, team)``: a window finds each key's newest
-    ``loaded_at``, and the aggregate that follows reuses that partitioning.
+    One shuffle, on ``game_id``: a window finds each key's newest
+    ``loaded_at``, and the aggregate that follows reuses that partitioning,
+    as do joins of a game's sides on ``game_id``.
     Per column, ``max`` and ``min`` skip NULLs, so they differ only on a
     real conflict. A key's copies are bounded by its deliveries, so no task
     holds more than one team-game's history per key.
     """
     newest = Window.partitionBy("game_id", "team")
-    latest = snapshots.withColumn("_newest", F.max("loaded_at").over(newest)).where(
+    # Hash-partitioning by game id alone satisfies the window and the
+    # aggregate on (game_id, team), and leaves the table partitioned by game:
+    # pairing a game's home and away rows then needs no further shuffle.
+    latest = snapshots.repartition("game_id").withColumn("_newest", F.max("loaded_at").over(newest)).where(
         F.col("loaded_at") == F.col("_newest")
     )
     values, disagreements = [], []
