@@ -13,14 +13,24 @@ from pyspark.sql import functions as F
 
 from hoopframe.llm.byte_bpe import round_trip_digests
 from hoopframe.llm.fingerprints import compare_edits
+from hoopframe.llm.language import identified, train
+from hoopframe.llm.neighbours import nearest
 from hoopframe.llm.packing import pack_documents
 from hoopframe.llm.secrets import with_secrets
 from hoopframe.llm.simhash import near_duplicates
 from hoopframe.llm.token_counts import count_tokens
+from hoopframe.llm.url_filter import Rule, judged
 from hoopframe.sources.tables import read_table
 
 #: Longest context, in tokens, that a document should fit.
 TOKEN_LIMIT = 4096
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
 
 
 def _vocabulary(name: str) -> str:
@@ -69,3 +79,25 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to an edited version and to the next document."""
     return compare_edits(read_table(spark, base, "documents"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document, learned from the two thirds of documents that aren't held out."""
+    documents = read_table(spark, base, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = train(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), identified(documents, model).alias("found"))
+    return found.select(
+        "doc_id", "held_out", F.coalesce("found.language", F.lit("und")).alias("lang_pred"), F.col("found.score").alias("score")
+    )
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Every page's URL allowed or blocked by ``URL_RULES``, or by models of the URLs that they decide."""
+    pages = read_table(spark, base, "pages").select("page_id", "url")
+    return judged(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0)
