@@ -16,6 +16,7 @@ from hoopframe.llm.fingerprints import compare_edits
 from hoopframe.llm.language import identified, train
 from hoopframe.llm.neighbours import nearest
 from hoopframe.llm.packing import pack_documents
+from hoopframe.llm.repeats import without_repeats
 from hoopframe.llm.secrets import with_secrets
 from hoopframe.llm.simhash import near_duplicates
 from hoopframe.llm.token_counts import count_tokens
@@ -101,3 +102,16 @@ def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document when passages of 200 bytes and more that occur elsewhere are removed."""
+    documents = read_table(spark, base, "documents").select("doc_id", "text")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return without_repeats(documents).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
