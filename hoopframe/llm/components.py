@@ -9,7 +9,7 @@ from hoopframe.llm.support import staged
 
 
 def _directed(links: DataFrame) -> DataFrame:
-    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -35,12 +35,12 @@ def components(links: DataFrame) -> DataFrame:
     are only ever reduced to their minimum, never gathered, and joins on a node with
     very many links can be split. Each pass is written to the shared folder.
     """
-    now = staged(_directed(links), "links")
+    now = staged(_directed(links).distinct(), "links")
     mark = None
     while True:
         then, mark = mark, now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if then == mark:
             break
-        now = staged(_directed(_small_star(_directed(_large_star(now)))), "links")
+        now = staged(_directed(_small_star(_directed(_large_star(now)))).distinct(), "links")
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

@@ -137,7 +137,10 @@ def judged(df: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
 
 
 def _best_limit(bars: list[tuple[float, int, int]]) -> float:
-    """The least score to accept, so that the shares of errors among good and bad URLs add up to the least."""
+    """The least score to accept, so that the shares of errors among good and bad URLs add up to the least.
+
+    Of the limits that do equally well, the one closest to 0 is taken, where both models explain a URL alike.
+    """
     good, bad = sum(b[1] for b in bars), sum(b[2] for b in bars)
     if not good or not bad:
         return float("-inf")
@@ -146,5 +149,6 @@ def _best_limit(bars: list[tuple[float, int, int]]) -> float:
         lost, kept = lost + g, kept - b
         if lost / good + kept / bad < best:
             best = lost / good + kept / bad
-            limit = (bars[i + 1][0] + bars[i][0] + 1 / _STEPS) / 2 if i + 1 < len(bars) else float("inf")
+            above = bars[i + 1][0] if i + 1 < len(bars) else float("inf")
+            limit = min(max(0.0, bars[i][0] + 1 / _STEPS), above)
     return limit
