@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,27 +56,30 @@ def fail_when(condition: Column, message: Column) -> Column:
     return F.when(condition, F.raise_error(message)).otherwise(F.lit(True))
 
 
-# Named HTML entities decoded by the page and roster cleaners, with the text
-# each stands for (HTML defines the upper-case forms of these as well).
-HTML_ENTITIES = {
-    "&nbsp;": " ",
-    "&lt;": "<", "&LT;": "<",
-    "&gt;": ">", "&GT;": ">",
-    "&quot;": '"', "&QUOT;": '"',
-    "&apos;": "'", "&#39;": "'",
-    "&copy;": "©", "&COPY;": "©",
-    "&reg;": "®", "&REG;": "®",
-    "&ndash;": "–", "&mdash;": "—",
-}
-
-
-def decode_entities(c: str | Column, nbsp: str = " ") -> Column:
-    """Decode the common named HTML entities; ``&amp;`` last so that no new entity appears."""
-    out = col(c)
-    for entity, text in HTML_ENTITIES.items():
-        out = F.replace(out, F.lit(entity), F.lit(nbsp if entity == "&nbsp;" else text))
-    out = F.regexp_replace(out, "&(?:amp|AMP);", "&")
-    return out
+_REFERENCE = r"&(#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+
+
+def _referenced(name: Column, nbsp: str) -> Column:
+    """The character that a reference's name or number stands for; the reference itself if there is none."""
+    named = {k[:-1]: v for k, v in html5.items() if k.endswith(";")} | {"nbsp": nbsp}
+    table = F.str_to_map(F.lit("\x1e".join(f"{k}\x1f{v}" for k, v in named.items())), F.lit("\x1e"), F.lit("\x1f"))
+    digits = F.regexp_extract(name, "^#[xX]?(.+)$", 1)
+    decimal = F.when(name.rlike("^#[0-9]"), digits).cast("long")
+    code = F.coalesce(decimal, F.conv(digits, 16, 10).cast("long"))
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    number = F.when(code == 160, nbsp).when(valid, character).otherwise("\ufffd")
+    whole = F.concat(F.lit("&"), name, F.lit(";"))
+    return F.when(name.startswith("#"), number).otherwise(F.coalesce(F.try_element_at(table, name), whole))
+
+
+def decode_entities(c: str | Column, nbsp: str = " ") -> Column:
+    """Decode HTML's named and numeric character references, each once; unknown names stay."""
+    text = col(c)
+    names = F.regexp_extract_all(text, F.lit(_REFERENCE), F.lit(1))
+    between = F.split(text, _REFERENCE, -1)
+    join = lambda gap, name: F.concat(gap, F.when(name.isNull(), "").otherwise(_referenced(name, nbsp)))
+    return F.when(text.contains("&"), F.array_join(F.zip_with(between, names, join), "")).otherwise(text)
 
 
 def clean_club_name(c: str | Column) -> Column:

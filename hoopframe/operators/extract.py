@@ -34,9 +34,10 @@ def _visible_html(html: Column) -> Column:
 
 def row_texts(html: str | Column = "html") -> Column:
     """Array of the text of every ``<tr>`` in document order: tags removed, entities decoded
-    (``&nbsp;`` as U+00A0), white space and line ends kept."""
+    (``&nbsp;`` as U+00A0), white space and line ends kept. A row without an end tag ends where the
+    next row starts or the table ends."""
     h = F.col(html) if isinstance(html, str) else html
-    trs = F.regexp_extract_all(_visible_html(h), F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), F.lit(1))
+    trs = F.regexp_extract_all(_visible_html(h), F.lit(r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|</table\b|\z)"), F.lit(1))
     return F.transform(trs, lambda t: decode_entities(F.regexp_replace(t, r"<[^>]*>", ""), nbsp=NBSP))
 
 

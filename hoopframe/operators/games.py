@@ -11,29 +11,22 @@ from hoopframe.schema import AWAY, BOX_COLUMNS, HOME, MEASURES
 def game_results(box: DataFrame) -> DataFrame:
     """One row per home row with the away side's points, mean possessions and win flags.
 
-    Home rows are left-joined to the away rows of the same game whose team
-    differs, at most a few rows per game. The join key is ``game_id`` alone:
-    the id holds the season and two team codes unique across leagues, so it
-    fixes league and season, and a box table partitioned by game id (as
-    ``latest_box_scores`` leaves it) joins without a shuffle. A lone home row
-    keeps NULL away columns and 0 flags; a lone away row is absent. A tie is
+    Both sides come from one grouping by game, which a box table partitioned by
+    game id (as ``latest_box_scores`` leaves it) needs no shuffle for. A lone home
+    row keeps NULL away columns and 0 flags; a lone away row is absent. A tie is
     a win for nobody.
     """
-    h = box.where(F.col("location") == HOME).select(
-        "league", "season", "game_id",
-        F.col("team").alias("home_team"), F.col("pts").alias("home_points"), F.col("poss").alias("home_poss"),
-    )
-    a = box.where(F.col("location") == AWAY).select(
-        F.col("game_id").alias("away_game_id"),
-        F.col("team").alias("away_team"), F.col("pts").alias("away_points"), F.col("poss").alias("away_poss"),
-    )
-    j = h.join(a, (F.col("game_id") == F.col("away_game_id")) & (F.col("home_team") != F.col("away_team")), "left")
-    hp, ap = F.col("home_points"), F.col("away_points")
-    return j.select(
+    side = lambda name, location: [
+        F.max(F.when(F.col("location") == location, F.col(c))).alias(f"{name}_{as_name}")
+        for c, as_name in (("team", "team"), ("pts", "points"), ("poss", "poss"))
+    ]
+    games = box.groupBy("league", "season", "game_id").agg(*side("home", HOME), *side("away", AWAY))
+    home, away = F.col("home_points"), F.col("away_points")
+    return games.where(F.col("home_team").isNotNull()).select(
         "league", "season", "game_id", "home_team", "away_team", "home_points", "away_points",
         ((F.col("home_poss") + F.col("away_poss")) / F.lit(2.0)).alias("poss"),
-        F.when(hp > ap, 1).otherwise(0).cast("int").alias("home_win"),
-        F.when(ap > hp, 1).otherwise(0).cast("int").alias("away_win"),
+        F.when(home > away, 1).otherwise(0).cast("int").alias("home_win"),
+        F.when(away > home, 1).otherwise(0).cast("int").alias("away_win"),
     )
 
 
@@ -90,13 +83,19 @@ def with_possessions(box: DataFrame, name: str = "poss_calc") -> DataFrame:
 
 
 GAME_RESULTS_SQL = """
-SELECT h.league, h.season, h.game_id, h.team AS home_team, a.team AS away_team,
-       h.pts AS home_points, a.pts AS away_points, (h.poss + a.poss) / 2.0 AS poss,
-       CAST(CASE WHEN h.pts > a.pts THEN 1 ELSE 0 END AS INTEGER) AS home_win,
-       CAST(CASE WHEN a.pts > h.pts THEN 1 ELSE 0 END AS INTEGER) AS away_win
-FROM (SELECT * FROM b WHERE location = 'home_team') AS h
-LEFT JOIN (SELECT * FROM b WHERE location = 'away_team') AS a
-  ON h.league = a.league AND h.season = a.season AND h.game_id = a.game_id AND h.team <> a.team
+SELECT league, season, game_id, home_team, away_team, home_points, away_points, poss,
+       CAST(coalesce(sign(home_points - away_points) = 1, false) AS INTEGER) AS home_win,
+       CAST(coalesce(sign(home_points - away_points) = -1, false) AS INTEGER) AS away_win
+FROM (
+  SELECT league, season, game_id,
+         min(team) FILTER (location = 'home_team') AS home_team,
+         min(team) FILTER (location = 'away_team') AS away_team,
+         min(pts) FILTER (location = 'home_team') AS home_points,
+         min(pts) FILTER (location = 'away_team') AS away_points,
+         CASE count(*) WHEN 2 THEN avg(poss) END AS poss
+  FROM b GROUP BY ALL
+)
+WHERE home_team IS NOT NULL
 """
 
 INCOMPLETE_GAMES_SQL = """

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopframe.operators.joins import join_dimension
+from hoopframe.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
@@ -21,6 +22,7 @@ def positions(df: DataFrame, group: list[str], order: list[Column], name: str =
     groups rows, since each partition holds a contiguous key range -- gives
     each partition's offset within its group.
     """
+    shared_dir(df.sparkSession)  # the checkpoint below needs it
     keys = [F.col(g) for g in group] + order
     tagged = (
         df.orderBy(*keys)

@@ -336,11 +336,12 @@ def box_scores_from_pages_job(spark: SparkSession, base: str) -> DataFrame:
     )
     staged = scratch_path(spark, "page_outcomes")
     outcomes.write.parquet(staged)
-    rows, rejects = X.split_outcomes(spark.read.parquet(staged), with_rejects=True)
+    rows, rejects = X.split_outcomes(spark.read.schema(outcomes.schema).parquet(staged), with_rejects=True)
     out = scratch_path(spark, "page_box_scores")
     write_partitioned(rows, out)
     rejects.write.parquet(scratch_path(spark, "page_rejects"))
-    return spark.read.parquet(out).select(*BOX_COLUMNS)
+    # With its schema given, a table without files reads as no rows: nothing may be left to ingest.
+    return spark.read.schema(rows.schema).parquet(out).select(*BOX_COLUMNS)
 
 
 def page_layout_check_job(spark: SparkSession, base: str) -> DataFrame:
@@ -390,23 +391,36 @@ def refresh_box_scores_job(spark: SparkSession, base: str) -> DataFrame:
     return STORE.refresh_box_scores(spark, store, snaps, since=cutoff)
 
 
-def load_teams_stats_job(spark: SparkSession, base: str) -> DataFrame:
-    """Cached load of the 37-column season table: only league-seasons missing from the store are computed."""
+def load_teams_stats(spark: SparkSession, base: str, store: str) -> DataFrame:
+    """The 37-column season table kept in the folder ``store``.
+
+    League-seasons that are missing there, or have deliveries newer than those they
+    were computed from, are computed and replaced; the others are reused.
+    """
     snaps = read_table(spark, base, "box_snapshots")
     teams = roster_team_seasons(spark, base)
-    store = scratch_path(spark, "teams_stats")
+    key = ["league", "season"]
 
-    def missing(existing):
-        wanted = snaps.select("league", "season").union(teams.select("league", "season")).distinct()
+    def outdated(existing):
+        never = F.lit("1970-01-01").cast("timestamp")
+        delivered = snaps.select(*key, "loaded_at").union(teams.select(*key, never.alias("loaded_at")))
+        wanted = delivered.groupBy(*key).agg(F.max("loaded_at").alias("loaded_until"))
         if existing is not None:
-            wanted = wanted.join(existing.select("league", "season").distinct(), ["league", "season"], "left_anti")
-        box = latest_box_scores(snaps.join(wanted, ["league", "season"], "left_semi"))
-        return S.team_stats(box, teams.join(wanted, ["league", "season"], "left_semi"))
+            stored = existing.select(*key, F.col("loaded_until").alias("stored_until")).distinct()
+            wanted = wanted.join(stored, key, "left").where("stored_until is null or loaded_until > stored_until")
+            wanted = wanted.drop("stored_until")
+        box = latest_box_scores(snaps.join(wanted, key, "left_semi"))
+        return S.team_stats(box, teams.join(wanted, key, "left_semi")).join(wanted, key)
 
-    out = STORE.load_dataset(spark, "teams_stats", store, missing)
+    out = STORE.load_dataset(spark, "teams_stats", store, outdated)
     return out.select(*S.TEAM_STATS_COLUMNS)
 
 
+def load_teams_stats_job(spark: SparkSession, base: str) -> DataFrame:
+    """The season table loaded into a new store."""
+    return load_teams_stats(spark, base, scratch_path(spark, "teams_stats"))
+
+
 def load_games_scores_job(spark: SparkSession, base: str) -> DataFrame:
     """Cached load of schedule-page scores: games already stored (by game id) are skipped."""
     scores = game_scores_from_pages_job(spark, base)

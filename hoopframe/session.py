@@ -41,7 +41,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="hoopframe-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 

@@ -50,7 +50,7 @@ def merge_outcomes(spark: SparkSession, store_path: str, batch: DataFrame, manif
     merged = new.join(latest, ["url", "fetch_id"], "left_semi").dropDuplicates(["url", "fetch_id", "location"])
     staging = scratch_path(spark, "page_outcomes_staging")
     write_partitioned(merged, staging)
-    staged = spark.read.parquet(staging).select(*new.columns)
+    staged = spark.read.schema(merged.schema).parquet(staging).select(*new.columns)
     if not staged.isEmpty():
         STORE.replace_partitions(staged, store_path)
 
