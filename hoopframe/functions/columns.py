@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -23,11 +22,6 @@ def hundredths(c: str | Column) -> Column:
     return F.round(col(c) * F.lit(100.0)).cast("long")
 
 
-def sum_hundredths(c: str | Column) -> Column:
-    """Exact sum of multiples of 0.01: summed as longs, divided once."""
-    return F.sum(hundredths(c)) / F.lit(100.0)
-
-
 def half_even(c: str | Column, places: int = 0) -> Column:
     """Round half to even on the binary double, as NumPy does (2.5 -> 2, 1.015 -> 1.01)."""
     scale = float(10 ** places)
@@ -44,10 +38,6 @@ def is_finite(c: str | Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def any_of(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conditions)
-
-
 def fail_when(condition: Column, message: Column) -> Column:
     """A filter predicate that raises ``message`` on rows where ``condition`` holds.
 

@@ -1,4 +1,4 @@
-"""Join helpers with explicit size and key checks."""
+"""Joins that check their keys."""
 
 from __future__ import annotations
 
@@ -7,23 +7,6 @@ from pyspark.sql import functions as F
 
 from hoopframe.functions.columns import fail_when
 
-# A dimension side is broadcast only when counted at or below this many rows.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def join_dimension(
-    facts: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Join a small dimension table to a large one.
-
-    The dimension is counted first (one small job); it is broadcast only when
-    the count is within ``max_rows``, otherwise the join is left to the
-    planner (a shuffle join).
-    """
-    if dim.count() <= max_rows:
-        dim = F.broadcast(dim)
-    return facts.join(dim, on, how)
-
 
 def assert_unique(df: DataFrame, keys: list[str], what: str) -> DataFrame:
     """Fail the job when a key repeats in ``df``.

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopframe.operators.joins import join_dimension
 from hoopframe.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
@@ -33,7 +32,7 @@ def positions(df: DataFrame, group: list[str], order: list[Column], name: str =
     counts = tagged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    out = join_dimension(tagged, offsets, [*group, "_pid"], "inner")
+    out = tagged.join(offsets, [*group, "_pid"])
     return out.withColumn(name, F.col("_offset") + F.col("_idx") - F.col("_first") + 1).drop(
         "_pid", "_idx", "_first", "_offset"
     )

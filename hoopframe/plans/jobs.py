@@ -21,6 +21,8 @@ from hoopframe.operators import venue as V
 from hoopframe.operators import ordering as O
 from hoopframe.operators import ranking as R
 from hoopframe.operators import stats as ST
+from hoopframe.operators.adjusted import adjusted_ratings
+from hoopframe.operators.corrections import snapshot_corrections
 from hoopframe.plans import reports as RP
 from hoopframe.plans import season as S
 from hoopframe.plans import storage as STORE
@@ -31,9 +33,12 @@ from hoopframe.sources.snapshots import latest_box_scores, read_snapshots, write
 from hoopframe.sources.tables import read_table
 
 
-def current_box_scores(spark: SparkSession, base: str) -> DataFrame:
-    """The current box-score table: the newest copy of every team-game."""
-    return latest_box_scores(read_table(spark, base, "box_snapshots"))
+def current_box_scores(spark: SparkSession, base: str, seasons: list[int] | None = None) -> DataFrame:
+    """The current box-score table: the newest copy of every team-game.
+
+    A game id fixes its season, so a choice of ``seasons`` is made at the scan.
+    """
+    return latest_box_scores(RP.slice_team_seasons(read_table(spark, base, "box_snapshots"), seasons))
 
 
 def roster_team_seasons(spark: SparkSession, base: str) -> DataFrame:
@@ -142,9 +147,10 @@ def win_ratios_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- season tables -----------------------------------------------------------
 
-def team_stats_table(spark: SparkSession, base: str) -> DataFrame:
+def team_stats_table(spark: SparkSession, base: str, seasons: list[int] | None = None) -> DataFrame:
     """The 50-column team-season table over the source tables, not persisted."""
-    return S.team_season_stats(current_box_scores(spark, base), roster_team_seasons(spark, base))
+    teams = RP.slice_team_seasons(roster_team_seasons(spark, base), seasons)
+    return S.team_season_stats(current_box_scores(spark, base, seasons), teams)
 
 
 def team_season_stats_job(spark: SparkSession, base: str) -> DataFrame:
@@ -201,7 +207,8 @@ def metric_fit_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def season_pivot_job(spark: SparkSession, base: str) -> DataFrame:
-    return ST.season_pivot(team_stats_table(spark, base), "netrtg", [CURRENT_SEASON - 1, CURRENT_SEASON])
+    seasons = [CURRENT_SEASON - 1, CURRENT_SEASON]
+    return ST.season_pivot(team_stats_table(spark, base, seasons), "netrtg", seasons)
 
 
 def slope_pairs_job(spark: SparkSession, base: str) -> DataFrame:
@@ -224,9 +231,8 @@ def scatter_table_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def slice_team_seasons_job(spark: SparkSession, base: str) -> DataFrame:
-    return RP.slice_team_seasons(
-        team_stats_table(spark, base), seasons=[CURRENT_SEASON - 1, CURRENT_SEASON],
-        columns=["league", "season", "team", "netrtg", "win_pct"],
+    return team_stats_table(spark, base, [CURRENT_SEASON - 1, CURRENT_SEASON]).select(
+        "league", "season", "team", "netrtg", "win_pct"
     )
 
 
@@ -250,6 +256,35 @@ def season_to_season_change_job(spark: SparkSession, base: str) -> DataFrame:
     return RP.season_to_season_change(team_stats_table(spark, base))
 
 
+def season_stats_to_round_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every season's team table up to the round that the league's latest season has reached."""
+    bounds = S.rounds_to_compare(read_table(spark, base, "scrape_requests"))
+    return S.season_stats_to_round(current_box_scores(spark, base), bounds, roster_team_seasons(spark, base))
+
+
+def marked_leaderboard_job(spark: SparkSession, base: str) -> DataFrame:
+    stats = team_stats_table(spark, base)
+    return RP.marked_leaderboard(stats, RP.first_teams_marks(stats, CURRENT_SEASON))
+
+
+def marked_slopes_job(spark: SparkSession, base: str) -> DataFrame:
+    stats = team_stats_table(spark, base)
+    return RP.marked_slopes(R.rank_comparison(stats, ("win_pct", "netrtg")), RP.first_teams_marks(stats, CURRENT_SEASON))
+
+
+def rating_foresight_job(spark: SparkSession, base: str) -> DataFrame:
+    paired = G.pair_opponents(current_box_scores(spark, base))
+    return RP.rating_foresight(paired, TM.league_shape(read_table(spark, base, "rosters")))
+
+
+def adjusted_ratings_job(spark: SparkSession, base: str) -> DataFrame:
+    return adjusted_ratings(results(spark, base))
+
+
+def snapshot_corrections_job(spark: SparkSession, base: str) -> DataFrame:
+    return snapshot_corrections(read_table(spark, base, "box_snapshots"))
+
+
 def standings_by_round_job(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative record and ratings of every team after each round, over complete games."""
     return RP.standings_by_round(G.pair_opponents(current_box_scores(spark, base)))

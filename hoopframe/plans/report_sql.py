@@ -6,7 +6,7 @@ and restates the report's definition in plain SQL. The test suite compares
 the Spark jobs with these statements over the same source tables.
 """
 
-from hoopframe.plans.game_sql import PAIR_OPPONENTS_SQL
+from hoopframe.plans.game_sql import LEAGUE_SHAPE_SQL, PAIR_OPPONENTS_SQL
 from hoopframe.plans.sql import RATING_METRICS_SQL, TEAM_SEASON_STATS_SQL
 from hoopframe.schema import ALL_MEASURES, METRICS, VENUE_MEASURES
 from hoopframe.sources.snapshots import LATEST_BOX_SCORES_SQL
@@ -244,3 +244,55 @@ SELECT league, season, team, round, games, wins, 100.0 * wins / nullif(games, 0)
        100.0 * cp / nullif(ch / 200.0, 0) - 100.0 * cop / nullif(ch / 200.0, 0) AS netrtg
 FROM c
 """
+
+# The team table over snapshots cut off at the round that each league's latest season has reached.
+SEASON_STATS_TO_ROUND_SQL = f"""
+WITH bounds AS (SELECT league, max_by(done_rounds, season) AS to_round FROM scrape_requests GROUP BY league),
+early_snapshots AS (
+  SELECT s.* FROM box_snapshots AS s JOIN bounds ON bounds.league = s.league WHERE s.round <= to_round
+)
+SELECT t.*, to_round
+FROM ({TEAM_SEASON_STATS_SQL.replace("box_snapshots", "early_snapshots")}) AS t
+JOIN bounds ON bounds.league = t.league
+"""
+
+MARKED_LEADERBOARD_SQL = f"""
+WITH {_T}, h AS ({WITH_HIGHLIGHT_SQL}),
+wide AS (SELECT league, season, team, {_LONG_MEASURES} FROM t),
+long AS (SELECT * FROM wide UNPIVOT INCLUDE NULLS (value FOR metric IN ({", ".join(METRICS + VENUE_MEASURES)})))
+SELECT league, metric, season, team,
+       CAST(row_number() OVER (PARTITION BY league, metric ORDER BY value ASC NULLS LAST, season, team) AS INTEGER)
+         AS position,
+       value, b.display, {_label()} AS label, h.highlight IS NOT NULL AS marked
+FROM long JOIN h USING (league, season, team)
+JOIN (SELECT league, season, team, metric, display FROM ({LEADERBOARDS_SQL})) AS b USING (league, season, team, metric)
+"""
+
+MARKED_SLOPES_SQL = f"""
+SELECT league, season, team, rank_0 AS "left", rank_1 AS "right",
+       rank_0 IS NOT NULL AND rank_1 IS NOT NULL AS connected, rank_1 - rank_0 AS delta,
+       highlight IS NOT NULL AS marked, coalesce(highlight, '') AS label
+FROM ({RANK_COMPARISON_SQL}) JOIN ({WITH_HIGHLIGHT_SQL}) USING (league, season, team)
+"""
+
+
+def _correlation(x: str, y: str) -> str:
+    return f"CASE WHEN var_pop({x}) > 0 AND var_pop({y}) > 0 THEN corr({x}, {y}) END"
+
+
+RATING_FORESIGHT_SQL = f"""
+WITH p AS (
+  SELECT p.*, round <= n_rounds / 2 AS early
+  FROM ({PAIR_OPPONENTS_SQL}) AS p JOIN ({LEAGUE_SHAPE_SQL}) USING (league, season)
+),
+s AS (
+  SELECT league, 200 * sum(pts - op_pts) FILTER (early) / sum(poss + op_poss) FILTER (early) AS rating,
+         100 * avg(CAST(pts > op_pts AS INTEGER)) FILTER (early) AS wins,
+         100 * avg(CAST(pts > op_pts AS INTEGER)) FILTER (NOT early) AS later
+  FROM p GROUP BY league, season, team
+  HAVING count_if(early) > 0 AND count_if(NOT early) > 0 AND sum(poss + op_poss) FILTER (early) <> 0
+)
+SELECT league, count(*) AS n, {_correlation("rating", "later")} AS rating_corr,
+       {_correlation("wins", "later")} AS wins_corr
+FROM s GROUP BY league
+"""

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopframe.functions.columns import is_finite, season_label
-from hoopframe.operators.joins import join_dimension
-from hoopframe.operators.ranking import top_n, truncated_average_rank
-from hoopframe.operators.stats import line_fit, metric_fit
-from hoopframe.schema import ALL_MEASURES
+from hoopframe.functions.columns import hundredths, is_finite, season_label
+from hoopframe.operators.ranking import leaderboards, top_n, truncated_average_rank
+from hoopframe.operators.stats import line, metric_fit, pearson
+from hoopframe.schema import ALL_MEASURES, METRICS, VENUE_MEASURES
 
 KEYS = ["league", "season", "team"]
 
@@ -28,7 +27,7 @@ def with_highlight(df: DataFrame, marks: DataFrame) -> DataFrame:
     last mark.
     """
     last = marks.groupBy("league", "team").agg(F.max("mark_idx").alias("mark_idx"))
-    out = join_dimension(df, last, ["league", "team"], "left")
+    out = df.join(last, ["league", "team"], "left")
     return out.withColumn("highlight", F.when(F.col("mark_idx").isNotNull(), F.col("team")))
 
 
@@ -71,7 +70,7 @@ def describe_metrics(df: DataFrame, catalog: DataFrame, metrics=ALL_MEASURES) ->
     """
     long = df.unpivot(KEYS, [F.col(m).cast("double").alias(m) for m in metrics], "metric", "value")
     cat = catalog.select("metric", "description")
-    return join_dimension(long, cat, ["metric"], "left").select(*KEYS, "metric", "value", "description")
+    return long.join(cat, "metric", "left").select(*KEYS, "metric", "value", "description")
 
 
 # Scouting-report metrics; for the last three a lower value is better.
@@ -84,11 +83,10 @@ def _long(df: DataFrame, metrics: list[str]) -> DataFrame:
 
 
 def _previous(long: DataFrame, name: str = "previous") -> DataFrame:
-    """The same team's value one season earlier, as a join on ``season - 1``."""
-    prev = long.select(
-        "league", "team", "metric", (F.col("season") + 1).alias("season"), F.col("value").alias(name)
-    )
-    return long.join(prev, ["league", "season", "team", "metric"], "left")
+    """The same team's value one season earlier; NULL if the row before is of an older season."""
+    w = Window.partitionBy("league", "team", "metric").orderBy("season")
+    follows = F.lag("season").over(w) == F.col("season") - 1
+    return long.withColumn(name, F.when(follows, F.lag("value").over(w)))
 
 
 def team_report(df: DataFrame, metrics=REPORT_METRICS, lower_is_better=LOWER_IS_BETTER) -> DataFrame:
@@ -121,9 +119,8 @@ def wins_vs_rating(df: DataFrame) -> DataFrame:
 
 def points_vs_rating(df: DataFrame) -> DataFrame:
     """Residuals of ``ortg`` on ``pts40`` and of ``drtg`` on ``op_pts40`` per league, beside pace."""
-    o = line_fit(df, "pts40", "ortg", prefix="o_")
-    d = line_fit(df, "op_pts40", "drtg", prefix="d_")
-    out = df.join(o, "league", "left").join(d, "league", "left")
+    lines = df.groupBy("league").agg(*line("pts40", "ortg", "o_"), *line("op_pts40", "drtg", "d_"))
+    out = df.join(lines, "league", "left")
 
     def residual(y: str, x: str, p: str):
         return F.col(y) - (F.col(p + "intercept") + F.col(p + "slope") * F.col(x))
@@ -187,3 +184,54 @@ def standings_by_round(paired: DataFrame) -> DataFrame:
         F.try_divide(F.lit(100.0) * F.col("cum_w"), F.col("cum_g")).alias("win_pct"),
         ortg.alias("ortg"), drtg.alias("drtg"), (ortg - drtg).alias("netrtg"),
     )
+
+
+def marked_leaderboard(df: DataFrame, clubs: DataFrame, metrics=METRICS + VENUE_MEASURES) -> DataFrame:
+    """All team-seasons of a league in one ascending order per metric, with the chosen clubs marked.
+
+    ``clubs`` is ``(league, team)``; a club is marked in all its seasons. NULL values come last,
+    ties go by season, then team. The window holds one league's team-seasons.
+    """
+    long = leaderboards(df, metrics, by=("league",), keys=("season", "team"))
+    return _marked(long.withColumn("label", season_label()), clubs).select(
+        "league", "metric", "season", "team", "position", "value", "display", "label", "marked"
+    )
+
+
+def marked_slopes(ranks: DataFrame, clubs: DataFrame) -> DataFrame:
+    """Each team's two ranks of ``rank_comparison`` side by side; chosen clubs are marked and labelled."""
+    left, right = F.col("rank_0"), F.col("rank_1")
+    return _marked(ranks, clubs).select(
+        *KEYS, left.alias("left"), right.alias("right"), (left.isNotNull() & right.isNotNull()).alias("connected"),
+        (right - left).alias("delta"), "marked", F.when(F.col("marked"), F.col("team")).otherwise("").alias("label"),
+    )
+
+
+def _marked(df: DataFrame, clubs: DataFrame) -> DataFrame:
+    chosen = clubs.select("league", "team").distinct().withColumn("marked", F.lit(True))
+    return df.join(chosen, ["league", "team"], "left").withColumn("marked", F.coalesce("marked", F.lit(False)))
+
+
+def rating_foresight(paired: DataFrame, shape: DataFrame) -> DataFrame:
+    """Per league: how net rating and win share of a season's first half agree with the wins of the second.
+
+    ``shape`` is ``league_shape``; the first half is the rounds up to half of its ``n_rounds``. Team-seasons
+    count if they have games in both halves and possessions in the first. A tie is not a win.
+    """
+    first = F.col("round") <= F.col("n_rounds") / 2
+    won = F.col("pts") > F.col("op_pts")
+    halves = paired.join(shape.select("league", "season", "n_rounds"), ["league", "season"]).groupBy(*KEYS).agg(
+        F.count_if(first).alias("g1"), F.count_if(~first).alias("g2"),
+        F.count_if(first & won).alias("w1"), F.count_if(~first & won).alias("w2"),
+        F.sum(F.when(first, F.col("pts") - F.col("op_pts"))).alias("margin"),
+        F.sum(F.when(first, hundredths("poss") + hundredths("op_poss"))).alias("h"),
+    ).where("g1 > 0 and g2 > 0 and h <> 0")
+    shares = halves.select(
+        "league", (F.lit(20000.0) * F.col("margin") / F.col("h")).alias("rating"),
+        (F.lit(100.0) * F.col("w1") / F.col("g1")).alias("wins"),
+        (F.lit(100.0) * F.col("w2") / F.col("g2")).alias("later"),
+    )
+    return shares.groupBy("league").agg(
+        F.count(F.lit(1)).alias("n"), pearson("rating", "later").alias("rating_corr"),
+        pearson("wins", "later").alias("wins_corr"),
+    )

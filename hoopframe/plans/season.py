@@ -40,6 +40,32 @@ def team_season_stats(box: DataFrame, teams: DataFrame | None = None, legacy_net
     return join_one_to_one(totals, venue, TEAM_SEASON_KEYS).select(*TEAM_SEASON_STATS_COLUMNS)
 
 
+def rounds_to_compare(requests: DataFrame) -> DataFrame:
+    """``(league, to_round)``: the rounds stored so far of each league's latest requested season."""
+    return requests.groupBy("league").agg(F.max_by("done_rounds", "season").alias("to_round"))
+
+
+def up_to_round(games: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Rows of rounds up to each league's (or league-season's) ``to_round``; other leagues drop out.
+
+    ``bounds`` is ``(league, to_round)`` for all seasons alike, or ``(league, season, to_round)``.
+    A postponed game belongs to the round it carries. Works on box scores and on ``team_game_stats``.
+    """
+    return games.join(bounds, _bound_keys(bounds)).where(F.col("round") <= F.col("to_round")).select(games.columns)
+
+
+def season_stats_to_round(box: DataFrame, bounds: DataFrame, teams: DataFrame | None = None) -> DataFrame:
+    """The 50-column table as it stood after the rounds in ``bounds`` (see ``up_to_round``), with ``to_round``."""
+    stats = team_season_stats(up_to_round(box, bounds), teams)
+    return stats.join(bounds, _bound_keys(bounds)).select(
+        *TEAM_SEASON_KEYS, "to_round", *TEAM_SEASON_STATS_COLUMNS[len(TEAM_SEASON_KEYS):]
+    )
+
+
+def _bound_keys(bounds: DataFrame) -> list[str]:
+    return [k for k in ("league", "season") if k in bounds.columns]
+
+
 def team_game_stats(box: DataFrame) -> DataFrame:
     """The 42-column per-game table: the 33 metrics of each paired team-game and a win flag."""
     paired = pair_opponents(box)

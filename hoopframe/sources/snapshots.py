@@ -17,7 +17,6 @@ from hoopframe.functions.columns import fail_when
 from hoopframe.schema import (
     BOX_COLUMNS,
     MEASURES,
-    SNAPSHOT_CSV_HEADER,
     SNAPSHOT_CSV_RENAMES,
     box_score_schema,
     snapshot_csv_schema,
@@ -196,9 +195,6 @@ def write_box_scores(box: DataFrame, table_path: str, csv_root: str | None = Non
     fs.delete(Path(staging), True)
 
 
-SNAPSHOT_HEADER_LINE = ",".join(SNAPSHOT_CSV_HEADER)
-
-
 # DuckDB text of the current box-score table over the ``box_snapshots`` view.
 LATEST_BOX_SCORES_SQL = """
 SELECT any_value(league) FILTER (WHERE league IS NOT NULL) AS league, game_id,

@@ -2,6 +2,7 @@
 
 import pytest
 
+from hoopframe.operators.corrections import SNAPSHOT_CORRECTIONS_SQL
 from hoopframe.plans import jobs as J
 from hoopframe.plans import report_sql as Q
 
@@ -27,6 +28,11 @@ CASES = [
     (J.season_to_season_change_job, Q.SEASON_TO_SEASON_CHANGE_SQL),
     (J.ordered_games_job, Q.ORDERED_GAMES_SQL),
     (J.standings_by_round_job, Q.STANDINGS_BY_ROUND_SQL),
+    (J.season_stats_to_round_job, Q.SEASON_STATS_TO_ROUND_SQL),
+    (J.marked_leaderboard_job, Q.MARKED_LEADERBOARD_SQL),
+    (J.marked_slopes_job, Q.MARKED_SLOPES_SQL),
+    (J.rating_foresight_job, Q.RATING_FORESIGHT_SQL),
+    (J.snapshot_corrections_job, SNAPSHOT_CORRECTIONS_SQL),
 ]
 
 
