@@ -418,7 +418,7 @@ def write_box_scores_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refresh_box_scores_job(spark: SparkSession, base: str) -> DataFrame:
-    """Store the deliveries before the cutoff, then upsert every later delivery in order."""
+    """Store the deliveries before the cutoff, then upsert all later ones."""
     snaps = read_table(spark, base, "box_snapshots")
     cutoff = F.to_timestamp(F.lit(REFRESH_CUTOFF))
     store = scratch_path(spark, "box_store")
@@ -464,7 +464,6 @@ def load_games_scores_job(spark: SparkSession, base: str) -> DataFrame:
     def missing(existing):
         return scores if existing is None else scores.join(existing.select("game_id"), "game_id", "left_anti")
 
-    STORE.load_dataset(spark, "games_scores", store, missing)
     out = STORE.load_dataset(spark, "games_scores", store, missing)
     return out.select("league", "game_id", "season", "round", "home_team", "away_team",
                       "home_score", "away_score", "winner")

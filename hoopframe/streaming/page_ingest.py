@@ -16,10 +16,9 @@ from pyspark.sql import types as T
 
 from hoopframe.operators.extract import page_outcomes
 from hoopframe.plans import storage as STORE
-from hoopframe.schema import BOX_COLUMNS
+from hoopframe.schema import BOX_COLUMNS, box_score_schema
 from hoopframe.session import scratch_path
 from hoopframe.sources.pages import scan_pages
-from hoopframe.sources.snapshots import write_partitioned
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -36,9 +35,14 @@ def merge_outcomes(spark: SparkSession, store_path: str, batch: DataFrame, manif
     wanted = manifest.join(pages.select("url").distinct(), "url", "left_semi")
     # Only keys join the manifest; each page is parsed where it is read.
     scanned = scan_pages(wanted, pages).drop("html").where(F.col("found"))
-    new = page_outcomes(scanned, roster, aliases, pages=pages).join(
+    parsed = page_outcomes(scanned, roster, aliases, pages=pages).join(
         pages.select("fetch_id", "fetched_at"), "fetch_id"
     )
+    # Written once, so that the uses below don't parse the pages again.
+    outcomes = scratch_path(spark, "page_outcomes")
+    parsed.write.parquet(outcomes)
+    new = spark.read.schema(parsed.schema).parquet(outcomes)
+    STORE.finish_replacement(spark, store_path)
     if STORE.path_exists(spark, store_path):
         # Whole touched partitions are rewritten, so all their stored rows take part.
         parts = STORE.touched_partitions(new)
@@ -48,11 +52,7 @@ def merge_outcomes(spark: SparkSession, store_path: str, batch: DataFrame, manif
         F.max(F.struct("fetched_at", "fetch_id")).getField("fetch_id").alias("fetch_id")
     )
     merged = new.join(latest, ["url", "fetch_id"], "left_semi").dropDuplicates(["url", "fetch_id", "location"])
-    staging = scratch_path(spark, "page_outcomes_staging")
-    write_partitioned(merged, staging)
-    staged = spark.read.schema(merged.schema).parquet(staging).select(*new.columns)
-    if not staged.isEmpty():
-        STORE.replace_partitions(staged, store_path)
+    STORE.replace_partitions(merged, store_path)
 
 
 def stream_page_ingest(
@@ -78,10 +78,12 @@ def stream_page_ingest(
         .start()
     )
     query.awaitTermination()
-    if not STORE.path_exists(spark, store_path):
-        empty = manifest.limit(0)
-        return empty, empty
-    store = spark.read.parquet(store_path)
+    if STORE.path_exists(spark, store_path):
+        store = spark.read.parquet(store_path)
+    else:  # no requested page has landed yet: all are missing
+        columns = T.StructType([*box_score_schema(), *PAGE_SCHEMA, T.StructField("game_code", T.LongType()),
+                                T.StructField("reason", T.StringType())])
+        store = spark.createDataFrame([], columns)
     rows = store.where(F.col("reason").isNull()).select(*BOX_COLUMNS)
     missing = manifest.join(store.select("url"), "url", "left_anti").select(
         "league", "season", "game_code", "url", F.lit("missing").alias("reason")
