@@ -27,8 +27,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by SimHash. Rows go by their place in the stored table."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    """Keep the first document of each group linked by SimHash.
+
+    Rows are numbered once and stored with their numbers, which would change if another scan split the files anew.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
     first = near_duplicates(rows, key="_row").where("_row = component_id").select("_row")
     return rows.join(first, "_row", "left_semi").select(docs.columns)
 
