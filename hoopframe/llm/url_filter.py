@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 5
-SLOTS = 1 << 18  # counters of a model's order; a bound on the size of what is gathered and sent
 _STEPS = 50  # of the calibration's histogram, for each unit of log-likelihood
 _ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -51,51 +50,55 @@ def longest_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def _contexts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of the texts: slots of it with its last 0 to ``ORDER`` bytes, slots of these alone, its text."""
+    """For each byte of the texts: keys of it with its last 0 to ``ORDER`` bytes, keys of these alone, its text.
+
+    A key holds nine bits for each byte, so that different sequences never share one.
+    """
     data = [b"\n" * ORDER + t.encode() + b"\n" for t in texts]
-    joined = np.frombuffer(b"".join(data), np.uint8).astype(np.uint64)
+    joined = np.frombuffer(b"".join(data), np.uint8).astype(np.int64)
     sizes = np.array([len(d) for d in data])
     starts = np.cumsum(sizes) - sizes
     row = np.repeat(np.arange(len(data)), sizes)
     at = np.flatnonzero(np.arange(len(joined)) - starts[row] >= ORDER)
-    context, grams, befores = np.zeros(len(at), np.uint64), [], []
-    mix = lambda x, n: ((x + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
+    context, grams, befores = np.zeros(len(at), np.int64), [], []
     for n in range(ORDER + 1):
         if n:
-            context |= (joined[at - n] + np.uint64(1)) << np.uint64(9 * n)
-        grams.append(mix(context | joined[at], n))
-        befores.append(mix(context | np.uint64(511), n))
+            context |= (joined[at - n] + 1) << (9 * n)
+        grams.append(context | joined[at])
+        befores.append(context | 511)
     return np.array(grams), np.array(befores), row[at]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 2, ORDER + 1, SLOTS), np.int32)  # model, counter of a byte or a context, order, slot
+    """``key`` of each sequence with the number of times it occurs in allowed (``good``) and blocked (``bad``) texts."""
     for batch in batches:
-        texts, allowed = batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False)
-        for start in range(0, len(texts), 1000):
-            grams, befores, row = _contexts(texts[start : start + 1000])
-            model = allowed[start : start + 1000][row].astype(np.int64)
-            for n in range(ORDER + 1):
-                np.add.at(counts, (model, 0, n, grams[n]), 1)
-                np.add.at(counts, (model, 1, n, befores[n]), 1)
-    flat = counts.ravel()
-    used = np.flatnonzero(flat)
-    yield pa.record_batch([pa.array(used), pa.array(flat[used].astype(np.int64))], names=["slot", "n"])
-
-
-def _scores(counts: np.ndarray, texts: list[str]) -> np.ndarray:
+        for start in range(0, batch.num_rows, 1000):
+            part = batch.slice(start, 1000)
+            grams, befores, row = _contexts(part.column(0).to_pylist())
+            allowed = part.column(1).to_numpy(zero_copy_only=False)[row]
+            keys, place = np.unique(np.concatenate([grams.ravel(), befores.ravel()]), return_inverse=True)
+            good = np.bincount(place, np.tile(allowed, 2 * (ORDER + 1)), len(keys)).astype(np.int64)
+            bad = np.bincount(place, minlength=len(keys)) - good
+            yield pa.record_batch([pa.array(keys), pa.array(good), pa.array(bad)], names=["key", "good", "bad"])
+
+
+def _scores(keys: np.ndarray, counts: np.ndarray, texts: list[str]) -> np.ndarray:
     """Log-likelihood for each byte under the allowing model less that under the blocking one.
 
+    ``keys`` are sorted; ``counts`` has a row for each model and a last column of zeros for unknown sequences.
     An order's estimate is mixed with the next lower order's: the rarer its context, the less it weighs.
     """
     grams, befores, row = _contexts(texts)
-    logs = []
-    for model in counts:
-        p = np.full(grams.shape[1], 1 / 256)
-        for n in range(ORDER + 1):
-            p = (model[0, n, grams[n]] + 2 * p) / (model[1, n, befores[n]] + 2)
-        logs.append(np.log(np.minimum(p, 1)))
-    return np.bincount(row, logs[1] - logs[0], len(texts)) / np.bincount(row, minlength=len(texts))
+    asked, place = np.unique(np.concatenate([grams.ravel(), befores.ravel()]), return_inverse=True)
+    at = np.searchsorted(keys, asked)
+    known = at < len(keys)
+    known[known] = keys[at[known]] == asked[known]
+    found = counts[:, np.where(known, at, len(keys))][:, place].reshape(2, 2, ORDER + 1, -1)
+    p = np.full((2, grams.shape[1]), 1 / 256)
+    for n in range(ORDER + 1):
+        p = (found[:, 0, n] + 2 * p) / (found[:, 1, n] + 2)
+    good, bad = np.log(p)
+    return np.bincount(row, good - bad, len(texts)) / np.bincount(row, minlength=len(texts))
 
 
 def judged(df: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
@@ -112,15 +115,15 @@ def judged(df: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
     body = F.concat("host", "path")
     known = ruled.where("_rule is not null").select(body.alias("body"), (F.col("_rule.verdict") == "allow").alias("allowed"))
     trains = F.pmod(F.xxhash64("body"), F.lit(5)) > 0
-    gathered = known.where(trains).mapInArrow(_count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(4 * (ORDER + 1) * SLOTS, np.float32)
-    counts[gathered["slot"].to_numpy()] = gathered["n"].to_numpy()
-    model = df.sparkSession.sparkContext.broadcast(counts.reshape(2, 2, ORDER + 1, SLOTS))
+    counted = known.where(trains).mapInArrow(_count, "key long, good long, bad long")
+    gathered = counted.groupBy("key").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toArrow().sort_by("key")
+    counts = np.array([np.r_[gathered[name].to_numpy(), 0] for name in ("good", "bad")], np.int64)
+    model = df.sparkSession.sparkContext.broadcast((gathered["key"].to_numpy(), counts))
 
     @F.pandas_udf("double")
     def score(bodies: pd.Series) -> pd.Series:
         texts = bodies.tolist()
-        found = [_scores(model.value, texts[i : i + 1000]) for i in range(0, len(texts), 1000)]
+        found = [_scores(*model.value, texts[i : i + 1000]) for i in range(0, len(texts), 1000)]
         return pd.Series(np.concatenate(found) if found else [], dtype="float64")
 
     bars = (
