@@ -7,6 +7,8 @@ end exclusive) and a ``kind``: ``assign`` (a value given to a name such as passw
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,23 +24,62 @@ KNOWN_FORMS = [
     ("hex", r"(([0-9a-f]{24,}+))", 24),  # the same as all runs that are long enough, but skips short ones early
 ]
 CANDIDATE = r"(([A-Za-z0-9+/_-]{20,}+))"
+BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 #: Encodings by the characters they use, narrowest first: pattern, characters in the order of their values.
 ENCODINGS = [
     ("^[0-9]+$", "0123456789"),
     ("^[0-9a-f]+$", "0123456789abcdef"),
     ("^[0-9A-F]+$", "0123456789ABCDEF"),
     ("^[a-z]+$", "abcdefghijklmnopqrstuvwxyz"),
+    ("^[A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    ("", BASE64),
 ]
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
-#: Chance that two letters of ordinary text are equal.
-TEXT_COINCIDENCE = 0.07
-#: Beyond so many standard deviations a string isn't random.
-REJECT_AT = 3.0
+#: Rough shares of a to z in texts of several European languages, in percent.
+LETTERS = {
+    "a": 8.5, "b": 1.6, "c": 3.0, "d": 4.2, "e": 13.5, "f": 1.5, "g": 2.2, "h": 3.0, "i": 7.5, "j": 0.5, "k": 1.2, "l": 4.7, "m": 2.8,
+    "n": 7.5, "o": 6.5, "p": 2.3, "q": 0.5, "r": 6.8, "s": 6.6, "t": 7.0, "u": 3.8, "v": 1.2, "w": 1.3, "x": 0.4, "y": 1.0, "z": 0.8,
+}
+#: How often upper case, lower case, digits and signs follow each other in ordinary names, paths and words.
+FOLLOWS = {
+    "upper": {"upper": 0.55, "lower": 0.38, "digit": 0.04, "sign": 0.03},
+    "lower": {"upper": 0.03, "lower": 0.9, "digit": 0.03, "sign": 0.04},
+    "digit": {"upper": 0.04, "lower": 0.04, "digit": 0.87, "sign": 0.05},
+    "sign": {"upper": 0.2, "lower": 0.6, "digit": 0.15, "sign": 0.05},
+}
 _STEPS = 10  # of the histogram, for each power of ten
 
 
+def _ordinary(before: str, character: str) -> float:
+    """Weight of a character after another one in ordinary strings."""
+    kind = lambda c: "upper" if c.isupper() else "lower" if c.islower() else "digit" if c.isdigit() else "sign"
+    weight = FOLLOWS[kind(before)][kind(character)]
+    if character.isalpha():
+        weight *= LETTERS[character.lower()] / 100
+        if before.isalpha():  # vowels and consonants take turns
+            after_vowel, vowel = before.lower() in "aeiouy", character.lower() in "aeiouy"
+            weight *= (0.4 if vowel else 1.4) if after_vowel else (1.35 if vowel else 0.75)
+        return weight
+    if character.isdigit():
+        if not before.isdigit():
+            return weight / 10
+        # Long numbers are padded or count up.
+        step = (int(character) - int(before)) % 10
+        return weight * {0: 0.3, 1: 0.2}.get(step, 0.5 / 8)
+    return weight / 2
+
+
+def _odds(alphabet: str) -> str:
+    """For each pair of characters, the log of how much likelier the second is in ordinary strings than in random ones."""
+    table = []
+    for before in alphabet:
+        weights = [_ordinary(before, character) for character in alphabet]
+        table += [math.log(len(alphabet) * w / sum(weights)) for w in weights]
+    return " ".join(f"{x:.4f}" for x in table)
+
+
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda a, x: a + x)
 
@@ -74,19 +115,25 @@ def _known(text: Column) -> Column:
 
 
 def _with_chances(candidates: Column) -> Column:
-    """Add to each candidate the ``chance`` that ordinary text of its length repeats characters as rarely.
-
-    It is 1 if a test rejects that the string is random. The tests take the characters' places in
-    the alphabet of the inferred encoding: chi-squared for equal frequencies, runs above and below the middle, and
-    correlation between neighbours. Longer strings reach smaller chances. Each
-    pass over the candidates adds what the next one needs.
+    """Add to each candidate the ``chance`` that an ordinary string of its encoding looks as random.
+
+    The encoding is inferred from the characters. All evidence goes into one number. Its first part is how much
+    likelier the string is among ordinary strings than among random ones, both written in the encoding's characters: an ordinary
+    string reaches a ratio of ``r`` or less with a chance of at most ``r``. Three tests take the characters' places
+    in the alphabet: chi-squared for equal frequencies, runs above and below the middle, and correlation between
+    neighbours. The less likely a random string does so badly in one of them, the more the chance
+    grows. Longer strings reach smaller chances. Each pass over the candidates adds what the next one needs.
     """
 
     def encoding(c: Column) -> Column:
-        alphabet = F.lit(BASE64)
+        alphabet = odds = None
         for pattern, characters in reversed(ENCODINGS):
-            alphabet = F.when(c["value"].rlike(pattern), F.lit(characters)).otherwise(alphabet)
-        return c.withField("alphabet", alphabet).withField("value", F.translate(c["value"], "-_", "+/"))
+            fits, table = c["value"].rlike(pattern), F.split(F.lit(_odds(characters)), " ").cast("array<double>")
+            alphabet = F.lit(characters) if alphabet is None else F.when(fits, F.lit(characters)).otherwise(alphabet)
+            odds = table if odds is None else F.when(fits, table).otherwise(odds)
+        return (
+            c.withField("alphabet", alphabet).withField("odds", odds).withField("value", F.translate(c["value"], "-_", "+/"))
+        )
 
     def places(c: Column) -> Column:
         characters = F.split(c["value"], "")
@@ -107,8 +154,12 @@ def _with_chances(candidates: Column) -> Column:
         rest = lambda x: F.slice(x, F.lit(2), F.size(x))
         both = lambda x, y: F.coalesce(x * y, F.lit(0.0))
         turns = F.zip_with(above, rest(above), lambda x, y: F.coalesce((x != y).cast("double"), F.lit(0.0)))
+        pairs = F.zip_with(
+            c["places"], rest(c["places"]), lambda x, y: F.coalesce(F.get(c["odds"], (x * c["size"] + y).cast("int")), F.lit(0.0))
+        )
         return (
             c.withField("turns", _total(turns))
+            .withField("ordinary", _total(pairs))
             .withField("spread", _total(F.transform(around, lambda x: x * x)))
             .withField("serial", _total(F.zip_with(around, rest(around), both)))
         )
@@ -117,12 +168,11 @@ def _with_chances(candidates: Column) -> Column:
         n, size = c["n"], c["size"]
         uniform = (c["squares"] * size / n - n - (size - 1)) / F.sqrt(2 * (size - 1))
         runs = (c["turns"] - (n - 1) / 2) / F.sqrt((n - 1) / 4)
-        serial = c["serial"] / F.nullif(c["spread"], F.lit(0.0)) * F.sqrt(n)
-        expected = n * (n - 1) / 2 * TEXT_COINCIDENCE
-        z = ((c["squares"] - n) / 2 - expected) / F.sqrt(2 * expected)
-        random = (uniform <= REJECT_AT) & (F.abs(runs) <= REJECT_AT) & (F.abs(serial) <= REJECT_AT)
-        normal = 1 / (1 + F.exp(-(1.5976 * z + 0.07056 * z * z * z)))  # close to the normal distribution
-        return F.struct(c["start"], c["end"], c["kind"], F.when(random, normal).otherwise(1.0).alias("chance"))
+        serial = F.coalesce(c["serial"] / F.nullif(c["spread"], F.lit(0.0)), F.lit(1.0)) * F.sqrt(n)
+        worst = F.greatest(F.abs(uniform), F.abs(runs), F.abs(serial))
+        tail = -F.log1p(F.exp(1.5976 * worst + 0.07056 * worst * worst * worst))  # close to the normal distribution
+        passed = F.least(tail + math.log(2 * 3), F.lit(0.0))  # two sides, three tests
+        return F.struct(c["start"], c["end"], c["kind"], F.exp(F.least(c["ordinary"] - passed, F.lit(0.0))).alias("chance"))
 
     for step in (encoding, places, centred, neighbours, chance):
         candidates = F.transform(candidates, step)
