@@ -183,7 +183,7 @@ def repeated_ranges(df: DataFrame, text: str, size: int = 200, crowd_bytes: int
         F.count("*").alias("copies"), F.min(F.struct("hash", "bytes", "start", "n")).alias("at")
     )
     wanted = kinds.groupBy("at.hash", "at.bytes").agg(F.collect_list(F.struct("least", "content", "copies", "at.start", "at.n")).alias("wanted"))
-    one_each = texts.join(wanted, ["hash", "bytes"])
+    holders = texts.join(wanted, ["hash", "bytes"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,8 +195,9 @@ def repeated_ranges(df: DataFrame, text: str, size: int = 200, crowd_bytes: int
                     schema=pa.schema([("least", pa.int64()), ("content", pa.int64()), ("copies", pa.int64()), ("piece", pa.binary())]),
                 )
 
-    pieces = one_each.select("text", "wanted").mapInArrow(fetch, "least long, content long, copies long, piece binary")
-    pieces = staged(pieces, "segment_bytes")
+    pieces = holders.select("text", "wanted").mapInArrow(fetch, "least long, content long, copies long, piece binary")
+    # Every copy of a text gives the same pieces, of which one is compared.
+    pieces = staged(pieces.dropDuplicates(["least", "content"]), "segment_bytes")
     crowds = pieces.groupBy("least").agg(F.sum(F.octet_length("piece")).alias("size")).where(F.col("size") > crowd_bytes)
     found = _compared(pieces.join(crowds, "least", "left_anti"), size).union(
         _counted(pieces.join(crowds, "least", "left_semi"), size)

@@ -56,6 +56,25 @@ def test_repeats_are_all_windows_that_occur_elsewhere(texts, rows, crowd_bytes,
     assert Counter((a, bytes(b), c) for a, b, c in found) == expected
 
 
+@pytest.mark.parametrize("crowd_bytes", [repeats.CROWD_BYTES, 0])
+def test_copies_of_a_text_are_compared_once(spark, crowd_bytes, monkeypatch):
+    # Made up for the test: many copies of a text that shares a part of its passage with another one.
+    shared = " ".join(f"part{i * i}" for i in range(60))
+    texts = [f"first {shared} one end" * 2] * 40 + [f"other {shared[:300]} two ends"]
+    name, compared = ("_counted", []) if crowd_bytes == 0 else ("_compared", [])
+    compare = getattr(repeats, name)
+
+    def watch(pieces, size):
+        compared.extend(pieces.select("least", "content").collect())
+        return compare(pieces, size)
+
+    monkeypatch.setattr(repeats, name, watch)
+    df = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    found = repeats.repeated_ranges(df, "text", 200, crowd_bytes).collect()
+    assert len(compared) == len(set(compared)) > 0
+    assert len(found) == 2
+
+
 def test_suffix_array_orders_all_suffixes():
     for data in (b"", b"a", b"banana", b"ab" * 50, b"mississippi" * 9, b"aaaaaaaab"):
         assert repeats.suffix_array(data, 200).tolist() == sorted(range(len(data)), key=lambda i: data[i:])
