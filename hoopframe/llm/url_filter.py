@@ -37,6 +37,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), *_ASCII), part(2)
 
 
+def whole_url(url: Column) -> Column:
+    """The URL with its query and fragment and with A-Z of its host lower-cased; empty where its host and path are."""
+    scheme = F.regexp_extract(url, r"(?s)^.*?://", 0)
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1)
+    return F.coalesce(F.concat(scheme, host_and_path(url)[0], rest), F.lit(""))
+
+
 def longest_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     """The longest fitting rule as a struct of ``rule`` and ``verdict``, or null. Ties go to the first in ``rules``."""
     fits = [
@@ -104,16 +111,15 @@ def _scores(keys: np.ndarray, counts: np.ndarray, texts: list[str]) -> np.ndarra
 def judged(df: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
     """``df`` with ``host``, ``path``, ``rule`` (null if none fits) and ``verdict`` (``allow`` or ``block``).
 
-    All URLs that a rule fits take part: four fifths of the different ones train, the others set the limit at
+    Rules look at host and path, the models at the whole URL. All URLs that a rule fits take part: four fifths of the different ones train, the others set the limit at
     which both kinds are told apart best. Without URLs of both kinds, those without a rule
     are allowed. Null and malformed URLs are judged as empty texts. All rows stay; existing columns of
     the four names are replaced.
     """
     host, path = host_and_path(F.col(url))
-    parts = df.withColumn("host", host).withColumn("path", path)
+    parts = df.withColumns({"_body": whole_url(F.col(url)), "host": host, "path": path})
     ruled = parts.withColumn("_rule", longest_rule(rules, F.col("host"), F.col("path")))
-    body = F.concat("host", "path")
-    known = ruled.where("_rule is not null").select(body.alias("body"), (F.col("_rule.verdict") == "allow").alias("allowed"))
+    known = ruled.where("_rule is not null").select(F.col("_body").alias("body"), (F.col("_rule.verdict") == "allow").alias("allowed"))
     trains = F.pmod(F.xxhash64("body"), F.lit(5)) > 0
     counted = known.where(trains).mapInArrow(_count, "key long, good long, bad long")
     gathered = counted.groupBy("key").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toArrow().sort_by("key")
@@ -131,11 +137,11 @@ def judged(df: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
         .agg(F.sum(F.col("allowed").cast("long")).alias("good"), F.count("*").alias("n")).orderBy("bar").collect()
     )
     limit = _best_limit([(r["bar"] / _STEPS, r["good"], r["n"] - r["good"]) for r in bars])
-    judged_by_model = F.when(score(body) >= limit, "allow").otherwise("block")
+    judged_by_model = F.when(score("_body") >= limit, "allow").otherwise("block")
     return (
         ruled.withColumn("rule", F.col("_rule.rule"))
         .withColumn("verdict", F.coalesce("_rule.verdict", judged_by_model))
-        .drop("_rule")
+        .drop("_rule", "_body")
     )
 
 
