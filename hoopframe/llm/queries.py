@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.llm.byte_bpe import round_trip_digests
+from hoopframe.llm.collocations import collocations
 from hoopframe.llm.fingerprints import compare_edits
 from hoopframe.llm.language import identified, train
 from hoopframe.llm.neighbours import nearest
 from hoopframe.llm.packing import pack_documents
 from hoopframe.llm.repeats import without_repeats
+from hoopframe.llm.resampling import resampled
 from hoopframe.llm.secrets import with_secrets
 from hoopframe.llm.simhash import near_duplicates
 from hoopframe.llm.token_counts import count_tokens
 from hoopframe.llm.url_filter import Rule, judged
+from hoopframe.llm.web_archives import capture_histories, read_archives, write_archives
+from hoopframe.session import scratch_path
 from hoopframe.sources.tables import read_table
 
 #: Longest context, in tokens, that a document should fit.
@@ -115,3 +119,24 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words keep company most, best first."""
+    return collocations(read_table(spark, base, "documents"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page as it comes back from the web archives it was written to."""
+    folder = scratch_path(spark, "archives")
+    write_archives(read_table(spark, base, "pages"), folder)
+    captures = capture_histories(read_archives(spark, folder))
+    return captures.select(
+        F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "url_key", "captured_at", "place",
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the table ``benchmark``."""
+    return resampled(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
