@@ -35,10 +35,44 @@ def _visible_html(html: Column) -> Column:
 def row_texts(html: str | Column = "html") -> Column:
     """Array of the text of every ``<tr>`` in document order: tags removed, entities decoded
     (``&nbsp;`` as U+00A0), white space and line ends kept. A row without an end tag ends where the
-    next row starts or the table ends."""
-    h = F.col(html) if isinstance(html, str) else html
-    trs = F.regexp_extract_all(_visible_html(h), F.lit(r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|</table\b|\z)"), F.lit(1))
-    return F.transform(trs, lambda t: decode_entities(F.regexp_replace(t, r"<[^>]*>", ""), nbsp=NBSP))
+    next row starts or the table ends. A row that holds a table has that table's text too."""
+    h = _visible_html(F.col(html) if isinstance(html, str) else html)
+    flat = F.regexp_extract_all(h, F.lit(r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|</table\b|\z)"), F.lit(1))
+    # Tables hold tables where a second one starts before the end of the first.
+    nested = F.exists(F.split(h, r"(?i)</table\b"), lambda part: F.size(F.split(part, r"(?i)<table\b")) > 2)
+    rows = F.when(nested, _nested_rows(h)).otherwise(flat)
+    return F.transform(rows, lambda t: decode_entities(F.regexp_replace(t, r"<[^>]*>", ""), nbsp=NBSP))
+
+
+_TABLE_TAG = r"(?i)</?(?:tr|table)\b[^>]*>"
+
+
+def _nested_rows(html: Column) -> Column:
+    """Content of every ``<tr>`` on a page whose tables may hold tables, by the depth of each tag.
+
+    A row ends at the first later tag that ends or starts a row of the same table, or ends that table.
+    """
+    tags = F.transform(F.regexp_extract_all(html, F.lit(_TABLE_TAG), F.lit(0)), lambda t: F.lower(F.regexp_extract(t, r"^</?\w+", 0)))
+    between = F.split(html, _TABLE_TAG, -1)
+    # Tables that are open at each tag; an end tag still belongs to the table that it ends.
+    opened = F.aggregate(
+        tags, F.struct(F.lit(0).alias("depth"), F.array().cast("array<int>").alias("seen")),
+        lambda state, tag: F.struct(
+            (state["depth"] + F.when(tag == "<table", 1).when((tag == "</table") & (state["depth"] > 0), -1).otherwise(0)).alias("depth"),
+            F.array_append(state["seen"], state["depth"]).alias("seen"),
+        ),
+        lambda state: state["seen"],
+    )
+    marks = F.transform(F.arrays_zip(tags.alias("tag"), opened.alias("depth")),
+                        lambda m, i: F.struct(m["tag"].alias("tag"), m["depth"].alias("depth"), i.alias("at")))
+    ends = F.filter(marks, lambda m: m["tag"] != "<table")
+
+    def content(row: Column) -> Column:
+        end = F.get(F.filter(ends, lambda m: (m["at"] > row["at"]) & (m["depth"] <= row["depth"])), 0)["at"]
+        # The text after a tag stands one place further on than the tag itself.
+        return F.array_join(F.slice(between, row["at"] + 2, F.coalesce(end, F.size(tags)) - row["at"]), "")
+
+    return F.transform(F.filter(marks, lambda m: m["tag"] == "<tr"), content)
 
 
 def cells_of(text: Column) -> Column:
@@ -110,7 +144,7 @@ def totals_rows(cells: DataFrame) -> DataFrame:
         "fetch_id", "url", "row_idx",
         F.when(n == 1, F.lit("home_team")).when(n == 2, F.lit("away_team")).otherwise(F.lit("extra")).alias("location"),
         F.count(F.lit(1)).over(w).alias("n_totals"),
-        F.slice("cells", 2, 1 << 20).alias("cells"),
+        F.slice("cells", 2, F.size("cells")).alias("cells"),
     )
 
 
@@ -209,7 +243,7 @@ def _page_checks(scanned: DataFrame, roster: DataFrame, pages: DataFrame | None
     manifest = scanned.drop("html")
     j = manifest.join(parsed, "fetch_id", "left")
     j = _with_resolved(j, roster)
-    stats = F.transform(F.col("totals"), lambda c: parse_stat_cells(F.slice(c, 2, 1 << 20)))
+    stats = F.transform(F.col("totals"), lambda c: parse_stat_cells(F.slice(c, 2, F.size(c))))
     j = j.withColumn("stats", stats)
     reason = (
         F.when(~F.col("found"), F.lit("missing"))

@@ -26,6 +26,7 @@ from hoopframe.operators.corrections import snapshot_corrections
 from hoopframe.plans import reports as RP
 from hoopframe.plans import season as S
 from hoopframe.plans import storage as STORE
+from hoopframe.plans import updates as U
 from hoopframe.schema import BOX_COLUMNS
 from hoopframe.session import scratch_path
 from hoopframe.sources import pages as P
@@ -456,10 +457,9 @@ def load_teams_stats_job(spark: SparkSession, base: str) -> DataFrame:
     return load_teams_stats(spark, base, scratch_path(spark, "teams_stats"))
 
 
-def load_games_scores_job(spark: SparkSession, base: str) -> DataFrame:
-    """Cached load of schedule-page scores: games already stored (by game id) are skipped."""
+def load_games_scores(spark: SparkSession, base: str, store: str) -> DataFrame:
+    """Scores of played games kept in the folder ``store``: games already stored (by game id) are skipped."""
     scores = game_scores_from_pages_job(spark, base)
-    store = scratch_path(spark, "games_scores")
 
     def missing(existing):
         return scores if existing is None else scores.join(existing.select("game_id"), "game_id", "left_anti")
@@ -467,3 +467,21 @@ def load_games_scores_job(spark: SparkSession, base: str) -> DataFrame:
     out = STORE.load_dataset(spark, "games_scores", store, missing)
     return out.select("league", "game_id", "season", "round", "home_team", "away_team",
                       "home_score", "away_score", "winner")
+
+
+def load_games_scores_job(spark: SparkSession, base: str) -> DataFrame:
+    """The scores loaded into a new store."""
+    return load_games_scores(spark, base, scratch_path(spark, "games_scores"))
+
+
+def update_seasons(spark: SparkSession, base: str, store: str, overwrite: bool = False) -> U.SeasonUpdate:
+    """Bring the seasons of ``scrape_requests`` up to date in the folder ``store``."""
+    sources = U.Sources(*(read_table(spark, base, t) for t in ("box_snapshots", "game_pages", "leagues")),
+                        clean_roster(spark, base), read_table(spark, base, "code_aliases"))
+    return U.update_seasons(read_table(spark, base, "scrape_requests"), sources, store, overwrite)
+
+
+def update_season_stats_job(spark: SparkSession, base: str) -> DataFrame:
+    """All requested seasons brought up to date in a new store, as the 50-measure team table."""
+    update = update_seasons(spark, base, scratch_path(spark, "seasons"))
+    return U.updated_season_stats(update, read_table(spark, base, "scrape_requests"), roster_team_seasons(spark, base))

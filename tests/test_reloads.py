@@ -1,7 +1,9 @@
 """Cached season loads after new deliveries, character references, and rows without end tags."""
 
 import html
+import random
 import shutil
+from html.parser import HTMLParser
 
 from pyspark.sql import functions as F
 
@@ -42,3 +44,54 @@ def test_rows_without_end_tags(spark):
     page = "<table><tr><td>a<tr class=x><td>b</td></tr><TR>c</table>zz<tr>d"
     df = spark.createDataFrame([(page,)], "html string")
     assert df.select(row_texts().alias("rows")).first().rows == ["a", "b", "c", "d"]
+
+
+class _NestedRows(HTMLParser):
+    """Text of every ``<tr>``, its inner tables included, by keeping the open rows of each open table."""
+
+    def __init__(self):
+        super().__init__()
+        self.rows, self.tables = [], [None]
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "tr":
+            self.tables[-1] = len(self.rows)
+            self.rows.append("")
+        elif tag == "table":
+            self.tables.append(None)
+
+    def handle_endtag(self, tag):
+        if tag == "tr":
+            self.tables[-1] = None
+        elif tag == "table" and len(self.tables) > 1:
+            self.tables.pop()
+        elif tag == "table":
+            self.tables[-1] = None
+
+    def handle_data(self, data):
+        for row in self.tables:
+            if row is not None:
+                self.rows[row] += data
+
+
+def test_rows_around_inner_tables(spark):
+    table = lambda *rows: "<TABLE border=1>" + "".join(f"<tr class=a><td>{r}</td></tr>\n" for r in rows) + "</table >"
+    pages = [
+        table("out1" + table("in1", "in2") + "out2", "next"),
+        table(table("a" + table("b", "c" + table("d")) + "e") + "&amp;f", table("g")),
+        "<table><tr>a<table><tr>b<tr>c</table>d<tr>e</table>f<tr>g",
+        "<tr>x<table><table><tr>y</table></table>z</tr></table><tr>w</table>v" + table("u" + table() + "t"),
+        table("plain", ""),
+        "",
+    ]
+    rng = random.Random(9)
+    parts = ["<table>", "</table>", "<tr>", "</tr>", "<td>", "</td>", "x", "y ", "&lt;"]
+    pages += ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(200)]
+    df = spark.createDataFrame(list(enumerate(pages)), "i int, html string")
+    found = dict(df.select("i", row_texts()).collect())
+    for i, page in enumerate(pages):
+        parser = _NestedRows()
+        parser.feed(page)
+        parser.close()
+        if any(part.count("<table") > 1 for part in page.lower().split("</table")):
+            assert found[i] == parser.rows, page
