@@ -235,11 +235,12 @@ def _page_checks(scanned: DataFrame, roster: DataFrame, pages: DataFrame | None
     With ``pages``, ``scanned`` needs only the manifest columns with
     ``fetch_id`` and ``found``: every page is parsed where it is read and
     only its parsed header and totals rows are joined on ``fetch_id``, so no
-    HTML crosses a shuffle.
+    HTML crosses a shuffle. ``pages`` may also be parsed already (``parsed_pages``).
     """
     if pages is None:
         pages = scanned.where(F.col("found")).select("fetch_id", "url", "html")
-    parsed = parsed_pages(pages.select("fetch_id", "url", "html")).drop("url", "texts")
+    parsed = pages if "totals" in pages.columns else parsed_pages(pages)
+    parsed = parsed.select("fetch_id", "home_name", "away_name", "totals")
     manifest = scanned.drop("html")
     j = manifest.join(parsed, "fetch_id", "left")
     j = _with_resolved(j, roster)
@@ -260,6 +261,31 @@ def page_rejects(scanned: DataFrame, roster: DataFrame, pages: DataFrame | None
     return checked.where(F.col("reason").isNotNull()).select("league", "season", "game_code", "url", "reason")
 
 
+def unknown_clubs(scanned: DataFrame, roster: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    """Club names that keep a page in quarantine, each with the most similar name of its league's rosters.
+
+    Similar means few characters to insert, delete or replace; equal distances go to the name used
+    last, then to the first in order. Each different name is compared once, with its league's
+    names held in one array: a few hundred, whatever the number of pages.
+    """
+    checked = _page_checks(scanned, roster, pages).where(F.col("reason") == "unknown_team")
+    side = lambda s: F.struct(F.lit(s).alias("side"), F.col(f"{s}_name").alias("name"), F.col(f"{s}_code").alias("code"))
+    names = checked.select("league", "season", "game_code", "url", F.inline(F.array(side("home"), side("away"))))
+    names = names.where(F.col("code").isNull()).drop("code")
+    known = roster.groupBy("league", "clean_name").agg(F.max("season").alias("last"), F.max_by("site_code", "season").alias("site_code"))
+    known = known.groupBy("league").agg(F.collect_list(F.struct("clean_name", "last", "site_code")).alias("known"))
+    nearest = F.array_min(F.transform("known", lambda k: F.struct(
+        F.levenshtein(F.lower("name"), k["clean_name"]).alias("distance"), (-k["last"]).alias("age"),
+        k["clean_name"].alias("suggestion"), k["site_code"].alias("site_code"),
+    )))
+    found = names.select("league", "name").where("name is not null").distinct().join(known, "league").select(
+        "league", "name", nearest.alias("n")
+    )
+    return names.join(found, ["league", "name"], "left").select(
+        "league", "season", "game_code", "url", "side", "name", "n.suggestion", "n.site_code", "n.distance"
+    )
+
+
 def page_outcomes(scanned: DataFrame, roster: DataFrame, aliases: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Per manifest game: two box-score rows for a valid page, else one row with the reason.
 

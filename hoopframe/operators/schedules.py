@@ -11,12 +11,10 @@ from hoopframe.operators.teams import apply_aliases, resolve_names
 from hoopframe.sources.pages import url_league, url_param
 
 
-def schedule_rows(pages: DataFrame, shape: DataFrame) -> DataFrame:
-    """Played-game rows of each schedule page, within its league-season's number of rounds.
+def _page_rows(pages: DataFrame, shape: DataFrame) -> DataFrame:
+    """Cells of the rows of each schedule page, within its league-season's number of rounds.
 
     ``pages`` are the latest fetch per url; ``shape`` is ``league_shape``.
-    Keeps rows with ``row_idx < n_rounds``, then rows with more than three
-    cells: ``round, outcome, location_opponent, score``.
     """
     p = pages.select(
         "url",
@@ -27,8 +25,15 @@ def schedule_rows(pages: DataFrame, shape: DataFrame) -> DataFrame:
     )
     limits = shape.select("league", "season", "n_rounds")
     rows = p.join(limits, ["league", "season"], "inner").where(F.col("row_idx") < F.col("n_rounds"))
-    rows = rows.select("url", "league", "season", "site_code", "row_idx", cells_of(F.col("text")).alias("cells"))
-    rows = rows.where(F.size("cells") > 3)
+    return rows.select("url", "league", "season", "site_code", "row_idx", cells_of(F.col("text")).alias("cells"))
+
+
+def schedule_rows(pages: DataFrame, shape: DataFrame) -> DataFrame:
+    """Played-game rows of each schedule page: those with more than three cells.
+
+    The cells are ``round, outcome, location_opponent, score``.
+    """
+    rows = _page_rows(pages, shape).where(F.size("cells") > 3)
     return rows.select(
         "url", "league", "season", "site_code", "row_idx",
         F.get("cells", 0).alias("round"), F.get("cells", 1).alias("outcome"),
@@ -36,6 +41,17 @@ def schedule_rows(pages: DataFrame, shape: DataFrame) -> DataFrame:
     )
 
 
+def fixture_rows(pages: DataFrame, shape: DataFrame) -> DataFrame:
+    """Rows of games still to be played, as ``parse_schedule`` reads them: a round, an opponent and a starting time."""
+    rows = _page_rows(pages, shape).where(F.size("cells") == 3)
+    fixtures = rows.where(F.get("cells", 0).rlike(r"^\d+$") & F.get("cells", 2).rlike(r"^\d{1,2}:\d\d$")).select(
+        "url", "league", "season", "site_code", "row_idx", F.get("cells", 0).alias("round"),
+        F.lit(None).cast("string").alias("outcome"), F.get("cells", 1).alias("location_opponent"),
+        F.lit(None).cast("string").alias("score"),
+    )
+    return parse_schedule(fixtures).where(F.col("venue").isin("home", "away") & F.col("opponent").isNotNull())
+
+
 def parse_schedule(rows: DataFrame) -> DataFrame:
     """Round as INT; venue (``vs`` home, ``at`` away, else the word) and opponent; both scores.
 
@@ -94,6 +110,25 @@ def game_scores(parsed: DataFrame, roster: DataFrame, aliases: DataFrame) -> Dat
     ).distinct()
 
 
+def fixture_preview(fixtures: DataFrame, roster: DataFrame, aliases: DataFrame, stats: DataFrame) -> DataFrame:
+    """One row per game still to be played, with both teams' net ratings so far, overall and at the venue.
+
+    ``fixtures`` is ``fixture_rows``; a game on both clubs' pages counts once. ``stats`` is ``team_season_stats``;
+    ratings are NULL for a team without a row there.
+    """
+    games = game_scores(fixtures, roster, aliases).select("league", "season", "round", "game_id", "home_team", "away_team").distinct()
+    rating = lambda side: stats.select(
+        "league", "season", F.col("team").alias(f"{side}_team"), F.col("netrtg").alias(f"{side}_netrtg_all"),
+        F.col(f"{side}_netrtg").alias(f"{side}_netrtg_venue"),
+    )
+    for side in ("home", "away"):
+        games = games.join(rating(side), ["league", "season", f"{side}_team"], "left")
+    return games.select(
+        "league", "season", "round", "game_id", "home_team", "away_team",
+        "home_netrtg_all", "away_netrtg_all", "home_netrtg_venue", "away_netrtg_venue",
+    )
+
+
 def reconcile_scores(schedule: DataFrame, results: DataFrame) -> DataFrame:
     """Games whose schedule and box-score scores disagree, or that only one source has.
 

@@ -23,6 +23,10 @@ from hoopframe.operators import ranking as R
 from hoopframe.operators import stats as ST
 from hoopframe.operators.adjusted import adjusted_ratings
 from hoopframe.operators.corrections import snapshot_corrections
+from hoopframe.operators.places import places
+from hoopframe.operators.standings import league_table
+from hoopframe.operators.turning import turning_points
+from hoopframe.plans import known as K
 from hoopframe.plans import reports as RP
 from hoopframe.plans import season as S
 from hoopframe.plans import storage as STORE
@@ -286,6 +290,32 @@ def snapshot_corrections_job(spark: SparkSession, base: str) -> DataFrame:
     return snapshot_corrections(read_table(spark, base, "box_snapshots"))
 
 
+def league_table_job(spark: SparkSession, base: str) -> DataFrame:
+    return league_table(G.pair_opponents(current_box_scores(spark, base)))
+
+
+def season_turning_points_job(spark: SparkSession, base: str) -> DataFrame:
+    return turning_points(team_game_stats_job(spark, base))
+
+
+def game_places_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every team-game's key metrics, each with its place among all games of the league's history."""
+    games = team_game_stats_job(spark, base).select("league", "season", "game_id", "team", *RP.REPORT_METRICS)
+    placed = places(games, RP.REPORT_METRICS)
+    return placed.select("league", "season", "game_id", "team", *(c for m in RP.REPORT_METRICS for c in (m, f"{m}_place")))
+
+
+def fit_uncertainty_job(spark: SparkSession, base: str) -> DataFrame:
+    halves = RP.season_halves(G.pair_opponents(current_box_scores(spark, base)), TM.league_shape(read_table(spark, base, "rosters")))
+    return RP.fit_uncertainty(team_stats_table(spark, base), halves)
+
+
+def report_as_known_job(spark: SparkSession, base: str) -> DataFrame:
+    """The scouting report as it stood after every delivery of a league-season."""
+    snaps = read_table(spark, base, "box_snapshots")
+    return K.report_as_known(snaps, K.delivery_dates(snaps))
+
+
 def standings_by_round_job(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative record and ratings of every team after each round, over complete games."""
     return RP.standings_by_round(G.pair_opponents(current_box_scores(spark, base)))
@@ -360,6 +390,12 @@ def page_rejects_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def unknown_clubs_job(spark: SparkSession, base: str) -> DataFrame:
+    return X.unknown_clubs(
+        manifest_fetches(spark, base), clean_roster(spark, base), read_table(spark, base, "game_pages")
+    )
+
+
 def box_scores_from_pages_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the box scores of valid pages (partitioned) and the quarantine of the others; return the rows.
 
@@ -401,6 +437,14 @@ def game_scores_from_pages_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def fixture_preview_job(spark: SparkSession, base: str) -> DataFrame:
+    """Games still to be played, with what both teams have shown so far."""
+    pages = P.latest_pages(read_table(spark, base, "team_pages"))
+    fixtures = SC.fixture_rows(pages, TM.league_shape(read_table(spark, base, "rosters")))
+    stats = team_stats_table(spark, base)
+    return SC.fixture_preview(fixtures, clean_roster(spark, base), read_table(spark, base, "code_aliases"), stats)
+
+
 def reconcile_scores_job(spark: SparkSession, base: str) -> DataFrame:
     return SC.reconcile_scores(game_scores_from_pages_job(spark, base), results(spark, base))
 

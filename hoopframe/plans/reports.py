@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopframe.functions.columns import hundredths, is_finite, season_label
+from hoopframe.operators import bootstrap as B
 from hoopframe.operators.ranking import leaderboards, top_n, truncated_average_rank
 from hoopframe.operators.stats import line, metric_fit, pearson
 from hoopframe.schema import ALL_MEASURES, METRICS, VENUE_MEASURES
@@ -212,8 +213,8 @@ def _marked(df: DataFrame, clubs: DataFrame) -> DataFrame:
     return df.join(chosen, ["league", "team"], "left").withColumn("marked", F.coalesce("marked", F.lit(False)))
 
 
-def rating_foresight(paired: DataFrame, shape: DataFrame) -> DataFrame:
-    """Per league: how net rating and win share of a season's first half agree with the wins of the second.
+def season_halves(paired: DataFrame, shape: DataFrame) -> DataFrame:
+    """Per team-season, net rating and win share of the first half, and win share of the second (``later``).
 
     ``shape`` is ``league_shape``; the first half is the rounds up to half of its ``n_rounds``. Team-seasons
     count if they have games in both halves and possessions in the first. A tie is not a win.
@@ -226,12 +227,43 @@ def rating_foresight(paired: DataFrame, shape: DataFrame) -> DataFrame:
         F.sum(F.when(first, F.col("pts") - F.col("op_pts"))).alias("margin"),
         F.sum(F.when(first, hundredths("poss") + hundredths("op_poss"))).alias("h"),
     ).where("g1 > 0 and g2 > 0 and h <> 0")
-    shares = halves.select(
-        "league", (F.lit(20000.0) * F.col("margin") / F.col("h")).alias("rating"),
+    return halves.select(
+        *KEYS, (F.lit(20000.0) * F.col("margin") / F.col("h")).alias("rating"),
         (F.lit(100.0) * F.col("w1") / F.col("g1")).alias("wins"),
         (F.lit(100.0) * F.col("w2") / F.col("g2")).alias("later"),
     )
-    return shares.groupBy("league").agg(
+
+
+def rating_foresight(paired: DataFrame, shape: DataFrame) -> DataFrame:
+    """Per league: how net rating and win share of a season's first half agree with the wins of the second."""
+    return season_halves(paired, shape).groupBy("league").agg(
         F.count(F.lit(1)).alias("n"), pearson("rating", "later").alias("rating_corr"),
         pearson("wins", "later").alias("wins_corr"),
     )
+
+
+def fit_uncertainty(stats: DataFrame, halves: DataFrame) -> DataFrame:
+    """How sure the link of net rating with wins is, per league: three measures with 95 % intervals.
+
+    ``slope`` and ``corr`` tie win percentage to net rating over team-seasons; ``foresight`` is how much better
+    first-half rating agrees with second-half wins than first-half wins do. Rows are drawn by their keys, so
+    that the same input always gives the same interval. Few rows (under ``MIN_ROWS``) give none.
+    """
+    both = stats.where("netrtg is not null and win_pct is not null")
+    fit = both.groupBy("league").agg(F.count(F.lit(1)).alias("n"), *line("netrtg", "win_pct"), pearson("netrtg", "win_pct").alias("corr"))
+    ahead = halves.groupBy("league").agg(
+        F.count(F.lit(1)).alias("n"), (pearson("rating", "later") - pearson("wins", "later")).alias("foresight")
+    )
+    measures = fit.unpivot(["league", "n"], ["slope", "corr"], "measure", "value").unionByName(
+        ahead.unpivot(["league", "n"], ["foresight"], "measure", "value")
+    )
+    draws = B.drawn_sums(both, "netrtg", "win_pct", KEYS[1:]).select("league", B.slope().alias("slope"), B.correlation().alias("corr"))
+    # Both sides of the difference come from the same draw.
+    rating, wins = (
+        B.drawn_sums(halves, x, "later", KEYS[1:]).select("league", "draw", B.correlation().alias(x)) for x in ("rating", "wins")
+    )
+    lead = rating.join(wins, ["league", "draw"]).select("league", (F.col("rating") - F.col("wins")).alias("foresight"))
+    drawn = draws.unpivot(["league"], ["slope", "corr"], "measure", "drawn").unionByName(
+        lead.unpivot(["league"], ["foresight"], "measure", "drawn")
+    )
+    return B.intervals(measures, drawn)
