@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hoopframe.operators.extract import page_outcomes
+from hoopframe.operators.extract import page_outcomes, parsed_pages
 from hoopframe.plans import storage as STORE
 from hoopframe.schema import BOX_COLUMNS, box_score_schema
 from hoopframe.session import scratch_path
-from hoopframe.sources.pages import scan_pages
+from hoopframe.sources.pages import latest_fetches
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -28,20 +28,46 @@ PAGE_SCHEMA = T.StructType([
 ])
 
 
-def merge_outcomes(spark: SparkSession, store_path: str, batch: DataFrame, manifest: DataFrame,
-                   roster: DataFrame, aliases: DataFrame) -> None:
-    """Merge one batch of pages into the outcome store (latest fetch per url wins)."""
-    pages = batch.select("fetch_id", "url", "html", "fetched_at")
-    wanted = manifest.join(pages.select("url").distinct(), "url", "left_semi")
-    # Only keys join the manifest; each page is parsed where it is read.
-    scanned = scan_pages(wanted, pages).drop("html").where(F.col("found"))
-    parsed = page_outcomes(scanned, roster, aliases, pages=pages).join(
-        pages.select("fetch_id", "fetched_at"), "fetch_id"
-    )
+def early_pages_path(store_path: str) -> str:
+    """Where pages wait that landed before their game was requested."""
+    return store_path.rstrip("/") + "-early"
+
+
+def parse_batch(spark: SparkSession, store_path: str, batch: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The batch's pages, parsed; those that no game asks for are also kept for later, without their HTML."""
+    parsed = parsed_pages(batch).drop("texts").join(batch.select("fetch_id", "fetched_at"), "fetch_id")
     # Written once, so that the uses below don't parse the pages again.
+    path = scratch_path(spark, "parsed_pages")
+    parsed.write.parquet(path)
+    pages = spark.read.schema(parsed.schema).parquet(path)
+    # A replayed batch adds copies, which later count once.
+    pages.join(manifest.select("url"), "url", "left_anti").write.mode("append").parquet(early_pages_path(store_path))
+    return pages
+
+
+def requested_early_pages(spark: SparkSession, store_path: str, manifest: DataFrame) -> DataFrame | None:
+    """Pages that landed early and that a game asks for now, unless the store has a page of their url."""
+    if not STORE.path_exists(spark, early_pages_path(store_path)):
+        return None
+    early = spark.read.parquet(early_pages_path(store_path)).join(manifest.select("url"), "url", "left_semi")
+    if STORE.path_exists(spark, store_path):
+        early = early.join(spark.read.parquet(store_path).select("url"), "url", "left_anti")
+    return early.dropDuplicates(["fetch_id"])
+
+
+def merge_outcomes(spark: SparkSession, store_path: str, pages: DataFrame, manifest: DataFrame,
+                   roster: DataFrame, aliases: DataFrame, box_store: str | None = None) -> None:
+    """Merge parsed pages into the outcome store (latest fetch per url wins) and their rows into ``box_store``."""
+    # Only keys join the manifest.
+    scanned = manifest.join(latest_fetches(pages), "url").withColumn("found", F.lit(True))
+    parsed = page_outcomes(scanned, roster, aliases, pages=pages).join(pages.select("fetch_id", "fetched_at"), "fetch_id")
     outcomes = scratch_path(spark, "page_outcomes")
     parsed.write.parquet(outcomes)
     new = spark.read.schema(parsed.schema).parquet(outcomes)
+    if new.isEmpty():
+        return
+    if box_store is not None:
+        STORE.upsert_box_scores(spark, box_store, new.where(F.col("reason").isNull()).withColumnRenamed("fetched_at", "loaded_at"))
     STORE.finish_replacement(spark, store_path)
     if STORE.path_exists(spark, store_path):
         # Whole touched partitions are rewritten, so all their stored rows take part.
@@ -57,16 +83,22 @@ def merge_outcomes(spark: SparkSession, store_path: str, batch: DataFrame, manif
 
 def stream_page_ingest(
     spark: SparkSession, landing: str, manifest: DataFrame, roster: DataFrame, aliases: DataFrame,
-    store_path: str, checkpoint: str, files_per_batch: int = 1,
+    store_path: str, checkpoint: str, files_per_batch: int = 1, box_store: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Process every landed page file (``availableNow``); return (box scores, rejects).
 
     Rejects list manifest games whose latest page is invalid, with its
-    reason, and those with no page yet (``missing``).
+    reason, and those with no page yet (``missing``). Pages of an earlier run whose
+    games the manifest has only now come first. With ``box_store``, valid rows are also
+    upserted into that box-score store, as delivered when the page was fetched.
     """
+    early = requested_early_pages(spark, store_path, manifest)
+    if early is not None:
+        merge_outcomes(spark, store_path, early, manifest, roster, aliases, box_store)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_outcomes(spark, store_path, batch, manifest, roster, aliases)
+        pages = parse_batch(spark, store_path, batch, manifest)
+        merge_outcomes(spark, store_path, pages, manifest, roster, aliases, box_store)
 
     query = (
         spark.readStream.schema(PAGE_SCHEMA)
