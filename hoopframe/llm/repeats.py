@@ -23,10 +23,12 @@ from hoopframe.llm.support import staged
 
 _SHORT = 32  # bytes of a hashed short string
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Bytes of segments compared in one suffix array.
-BLOCK_BYTES = 4 << 20
-#: Bytes of different segments under one hash, beyond which their windows are counted instead of sorted in one task.
-CROWD_BYTES = 64 << 20
+#: Bytes of segments compared in one suffix array. It takes up to fifty times as much memory.
+BLOCK_BYTES = 1 << 20
+#: Bytes of different segments under one hash, beyond which they are cut anew by another hash, so as to spread over tasks.
+CROWD_BYTES = 4 << 20
+#: How often segments are cut anew. What then still shares all hashes is a long run of one short pattern.
+CUTS = 3
 
 
 def _words(data: bytes, step: str = "<u8") -> np.ndarray:
@@ -34,8 +36,8 @@ def _words(data: bytes, step: str = "<u8") -> np.ndarray:
     return np.ndarray(len(data) - 7, step, data, strides=(1,))
 
 
-def _short_hashes(data: bytes) -> np.ndarray:
-    h = _words(data) * _MIX
+def _short_hashes(data: bytes, salt: int = 0) -> np.ndarray:
+    h = (_words(data) + np.uint64(salt)) * _MIX
     h ^= h >> np.uint64(32)
     n = len(h) - _SHORT + 8
     out = h[:n].copy()
@@ -48,11 +50,11 @@ def _short_hashes(data: bytes) -> np.ndarray:
     return out
 
 
-def segments(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray, list[int], list[bool]]:
+def segments(data: bytes, size: int, salt: int = 0) -> tuple[np.ndarray, np.ndarray, list[int], list[bool]]:
     """Start of each segment and, last, the number of windows; hashes; content hashes; whether the hash occurs twice in it."""
     if len(data) < size:
         return np.zeros(1, np.int64), np.zeros(0, np.uint64), [], []
-    h = _short_hashes(data)
+    h = _short_hashes(data, salt)
     span, least, width = size - _SHORT + 1, h, 1
     while 2 * width <= span:
         least = np.minimum(least[:-width], least[width:])
@@ -147,8 +149,12 @@ def _ranges(starts: np.ndarray, size: int) -> list[dict]:
 _RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def repeated_ranges(df: DataFrame, text: str, size: int = 200, crowd_bytes: int = CROWD_BYTES) -> DataFrame:
-    """``hash`` and ``bytes`` of each distinct text with repeats, and ``ranges`` of bytes covered by them."""
+def repeated_ranges(df: DataFrame, text: str, size: int = 200, crowd_bytes: int = CROWD_BYTES, cut_before: int = 0) -> DataFrame:
+    """``hash`` and ``bytes`` of each distinct text with repeats, and ``ranges`` of bytes covered by them.
+
+    Segments of a hash that has too many for one task are texts of their own to the next round, which
+    cuts them by another hash: equal windows meet again there, among fewer others.
+    """
     identity = [F.xxhash64("text").alias("hash"), F.octet_length("text").alias("bytes")]
     texts = df.where(F.octet_length(text) >= size).select(F.col(text).alias("text")).select("text", *identity)
 
@@ -157,7 +163,7 @@ def repeated_ranges(df: DataFrame, text: str, size: int = 200, crowd_bytes: int
             for i in range(0, batch.num_rows, 256):
                 part, rows, columns = batch.slice(i, 256), [], []
                 for row, value in enumerate(part.column(0)):
-                    edges, values, content, twice = segments(value.as_buffer().to_pybytes(), size)
+                    edges, values, content, twice = segments(value.as_buffer().to_pybytes(), size, cut_before)
                     rows.append(np.full(len(values), row))
                     columns.append((edges[:-1], np.diff(edges), values, np.array(content, np.uint64), np.array(twice, bool)))
                 start, n, least, content, twice = map(np.concatenate, zip(*columns))
@@ -199,9 +205,16 @@ def repeated_ranges(df: DataFrame, text: str, size: int = 200, crowd_bytes: int
     # Every copy of a text gives the same pieces, of which one is compared.
     pieces = staged(pieces.dropDuplicates(["least", "content"]), "segment_bytes")
     crowds = pieces.groupBy("least").agg(F.sum(F.octet_length("piece")).alias("size")).where(F.col("size") > crowd_bytes)
-    found = _compared(pieces.join(crowds, "least", "left_anti"), size).union(
-        _counted(pieces.join(crowds, "least", "left_semi"), size)
-    )
+    crowds = staged(crowds.select("least"), "crowds")
+    found = _compared(pieces.join(crowds, "least", "left_anti"), size)
+    if not crowds.isEmpty():
+        crowded = pieces.join(crowds, "least", "left_semi")
+        if cut_before < CUTS:
+            inner = repeated_ranges(crowded, "piece", size, crowd_bytes, cut_before + 1)
+            crowded = crowded.withColumns({"hash": F.xxhash64("piece"), "bytes": F.octet_length("piece")})
+            found = found.union(crowded.join(inner, ["hash", "bytes"]).select("least", "content", "copies", F.col("ranges").alias("found")))
+        else:
+            found = found.union(_counted(crowded, size))
     moved = F.transform("found", lambda r: F.struct((r["start"] + F.col("start")).alias("start"), (r["end"] + F.col("start")).alias("end")))
     partly = met.where("open").join(found, ["least", "content"]).select(
         "hash", "bytes", F.when(F.col("copies") > 1, whole).otherwise(moved).alias("ranges")

@@ -39,10 +39,10 @@ def test_near_duplicates_link_all_close_fingerprints(texts, rows):
     assert near_duplicates(texts.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("crowd_bytes", [repeats.CROWD_BYTES, 0])
+@pytest.mark.parametrize("crowd_bytes", [repeats.CROWD_BYTES, 2000, 0])
 def test_repeats_are_all_windows_that_occur_elsewhere(texts, rows, crowd_bytes, monkeypatch):
     size = 200
-    monkeypatch.setattr(repeats.repeated_ranges, "__defaults__", (size, crowd_bytes))
+    monkeypatch.setattr(repeats.repeated_ranges, "__defaults__", (size, crowd_bytes, 0))
     windows = Counter(d[i : i + size] for r in rows for d in [(r[1] or "").encode()] for i in range(len(d) - size + 1))
     expected = Counter()
     for doc_id, text, *_ in rows:
