@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,14 +27,16 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-_LEAF = 6
+_LEAF = 8
+_SHORT = 64
+_NONE = 1 << 60
 
 
 class ByteBpe:
     """Encoder and decoder for a table of byte strings and their ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks = ranks
+        self.ranks, self._rank_of = ranks, ranks.get
         self.tokens = {rank: piece for piece, rank in ranks.items()}
         self._split = regex.compile(pattern)
         self._leaves = Memo(self._merge)
@@ -48,14 +51,42 @@ class ByteBpe:
         return cls({base64.b64decode(piece): int(rank) for piece, rank in pairs})
 
     def _merge(self, data: bytes) -> tuple[int, ...]:
-        """Plain merging of a short byte string, lowest rank first."""
-        parts, ranks = [data[i : i + 1] for i in range(len(data))], self.ranks
-        while len(parts) > 1:
-            best, at = min((ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best == 1 << 60:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return tuple(ranks[p] for p in parts)
+        """Plain merging of a byte string, lowest rank first, then leftmost."""
+        if len(data) > _SHORT:
+            return self._merge_long(data)
+        rank = self._rank_of
+        parts = [data[i : i + 1] for i in range(len(data))]
+        pairs = [rank(data[i : i + 2], _NONE) for i in range(len(data) - 1)]
+        while pairs and (best := min(pairs)) != _NONE:
+            at = pairs.index(best)
+            joined = parts[at] + parts[at + 1]
+            parts[at : at + 2] = [joined]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = rank(parts[at - 1] + joined, _NONE)
+            if at < len(pairs):
+                pairs[at] = rank(joined + parts[at + 1], _NONE)
+        return tuple(map(self.ranks.__getitem__, parts))
+
+    def _merge_long(self, data: bytes) -> tuple[int, ...]:
+        """The same with a heap of pairs, for windows that a run of equal characters has made long."""
+        rank, n = self._rank_of, len(data)
+        ends, before = list(range(1, n + 1)), list(range(-1, n))  # each part's end, and the start of the part before it
+        heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank(data[i : i + 2])) is not None]
+        heapq.heapify(heap)
+        while heap:
+            _, start, end = heapq.heappop(heap)
+            middle = ends[start]
+            if middle is None or middle == n or ends[middle] != end:
+                continue  # one of the two has been merged since
+            ends[start], ends[middle] = end, None
+            if end < n:
+                before[end] = start
+                if (r := rank(data[start : ends[end]])) is not None:
+                    heapq.heappush(heap, (r, start, ends[end]))
+            if start and (r := rank(data[before[start] : end])) is not None:
+                heapq.heappush(heap, (r, before[start], end))
+        return tuple(self.ranks[data[i:end]] for i, end in enumerate(ends) if end is not None)
 
     def _agree(self, a: int, b: int) -> bool:
         """Whether two neighbouring tokens stay as they are when encoded together."""
@@ -70,14 +101,16 @@ class ByteBpe:
         """The encoding of two joined byte strings from their encodings."""
         if not left or not right or self._agree(left[-1], right[0]):
             return left + right
-        i, j = len(left) - 1, 1
+        i, j, step = len(left) - 1, 1, 1
         while True:
             middle = self._merge(self.decode(left[i:] + right[:j]))
             wider_left = i > 0 and not self._agree(left[i - 1], middle[0])
             wider_right = j < len(right) and not self._agree(middle[-1], right[j])
             if not (wider_left or wider_right):
                 return left[:i] + middle + right[j:]
-            i, j = i - wider_left, j + wider_right
+            # Doubled steps, so that a long window is re-encoded a few times only.
+            i, j = max(0, i - step * wider_left), min(len(right), j + step * wider_right)
+            step *= 2
 
     def encode_bytes(self, data: bytes) -> tuple[int, ...]:
         """Halves encoded on their own, level by level, then joined up the tree."""

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from hoopframe.llm.support import file_bytes, spaced_words
+from hoopframe.llm.support import file_bytes, keep_short, spaced_words
 
 #: Cost of a token by itself, in units of attending to one other token: about 12 x width / 2 for a width of 1024.
 LINEAR_COST = 6144
@@ -78,7 +78,8 @@ class Ids:
             self._bytes_of[i] = len(added.get(i, piece))
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._library.encode(text, add_special_tokens=False).ids, "<u4")
+        # Without the tokens' places in the text, which take half of the time.
+        return np.array(self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
         ids = self._encode(" " + " ".join(words))
@@ -91,8 +92,8 @@ class Ids:
         split = [spaced_words(t) for t in texts]
         words = {w for parts in split for w in set(parts[1:]).difference(self._known)}
         if len(self._known) + len(words) > self._limit:
-            self._known.clear()
-            words = {w for parts in split for w in parts[1:]}
+            keep_short(self._known, self._limit // 2)
+            words = {w for parts in split for w in parts[1:]}.difference(self._known)
         if words:
             self._learn(list(words))
         return [self._encode(first).tobytes() + b"".join(map(self._known.__getitem__, rest)) for first, *rest in split]

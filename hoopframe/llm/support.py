@@ -13,10 +13,19 @@ from hoopframe.session import scratch_path
 _WORD_BREAK = re.compile(r" (?=\S)(?<=\S )")
 
 
+def keep_short(known: dict, limit: int, longest: int = 6) -> None:
+    """Take all but the short keys out of a dictionary, and these too if there are more than ``limit``."""
+    short = {k: v for k, v in known.items() if len(k) <= longest}
+    known.clear()
+    if len(short) <= limit:
+        known.update(short)
+
+
 class Memo(dict):
     """A dictionary that computes missing values and never holds more than ``limit`` of them.
 
-    Long keys are computed each time, so that one odd text can't fill it.
+    Long keys are computed each time, so that one odd text can't fill it. When it is full, short keys stay:
+    they are the ones that occur most.
     """
 
     def __init__(self, compute: Callable, limit: int = 250_000, longest: int = 48):
@@ -26,7 +35,7 @@ class Memo(dict):
         value = self.compute(key)
         if len(key) <= self.longest:
             if len(self) >= self.limit:
-                self.clear()
+                keep_short(self, self.limit // 2)
             self[key] = value
         return value
 
