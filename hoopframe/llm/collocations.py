@@ -1,9 +1,9 @@
 """Phrases whose words keep company: frequent word sequences of two to four words, scored by language.
 
-The texts are read twice. The first pass hashes every word and pair of neighbours from prefix
-polynomials and counts the fingerprints over all texts. The second reads only word sequences all of
-whose words and pairs are frequent: it groups them by fingerprint, keeps the place of one occurrence
-for each, compares the others with it word by word, and writes out the phrase found there. Counts
+Word sequences are hashed from prefix polynomials, and their fingerprints are counted over all texts:
+first single words, then pairs of frequent words, then triples of frequent pairs. A last pass groups
+the sequences with only frequent parts by fingerprint, keeps the place of one occurrence for each,
+compares the others with it word by word, and writes out the phrase found there. Counts
 are then added up by phrase, so that no collision of fingerprints can change a result.
 """
 
@@ -25,25 +25,36 @@ LONGEST = 4
 #: Logarithm of the bits that mark frequent fingerprints, 32 MB. More frequent ones let more rare phrases reach
 #: the second count; the results stay the same.
 MARK_BITS = 28
-_SLICE = 8 << 20
+_SLICE = 2 << 20
 _BREAK = b"\xff"  # no UTF-8 text has this byte
 _BYTES = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256))
 _BASE = 0x9E3779B97F4A7C15
 _COUNTS = "lang string, phrase string, words int, n long"
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
-    """A batch's words by language, in runs of a few megabytes that end between two pieces of text."""
+def _runs(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The words of all ``texts``, in runs of a few megabytes that end between two pieces of text."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py().lower().translate(_BYTES) + _BREAK)
+        size += len(held[-1])
+        if size >= _SLICE:
+            joined, start = b"".join(held), 0
+            while len(joined) - start >= _SLICE:
+                end = joined.index(_BREAK, start + _SLICE - 1) + 1
+                yield joined[start:end].replace(_BREAK, b" \xff ").split()
+                start = end
+            held, size = [joined[start:]], len(joined) - start
+    yield b"".join(held).replace(_BREAK, b" \xff ").split()
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[_Words]:
+    """A batch's words by language, a run at a time."""
     langs = pc.fill_null(batch.column("lang"), "und")
     texts = pc.fill_null(batch.column("text").cast(pa.binary()), b"")
-    for lang in pc.unique(langs):
-        chosen = texts.filter(pc.equal(langs, lang)).to_pylist()
-        joined = _BREAK.join([t.lower().translate(_BYTES) for t in chosen]) + _BREAK
-        start = 0
-        while start < len(joined):
-            end = joined.find(_BREAK, start + _SLICE) + 1 or len(joined)
-            yield lang.as_py(), joined[start:end].replace(_BREAK, b" \xff ").split()
-            start = end
+    for lang in pc.unique(langs).to_pylist():
+        for words in _runs(texts.filter(pc.equal(langs, lang))):
+            yield _Words(lang, words)
 
 
 class _Words:
@@ -54,6 +65,7 @@ class _Words:
         self.ids, self.dictionary = coded.indices.to_numpy(), coded.dictionary.to_pylist()
         values = np.array([xxh3_64_intdigest(w) for w in self.dictionary], np.uint64)
         self.inside = np.array([w != _BREAK for w in self.dictionary], bool)[self.ids]
+        self.lang = lang
         self.salt = np.uint64(xxh3_64_intdigest(lang.encode()))
         n = len(self.ids)
         powers = np.full(n + 1, _BASE, np.uint64)
@@ -69,36 +81,39 @@ class _Words:
         found ^= found >> np.uint64(31)
         return found * np.uint64(_BASE) ^ self.salt
 
-    def unbroken(self, length: int) -> np.ndarray:
-        """Whether the ``length`` words from each position on belong to one piece of text."""
-        found = self.inside[: max(len(self.inside) - length + 1, 0)].copy()
-        for i in range(1, length):
-            found &= self.inside[i : i + len(found)]
-        return found
 
+def _sequences(run: _Words, marks: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, where the sequences start whose fingerprints are marked; for the longest, whose parts' are."""
+    bits = len(marks).bit_length() + 2
+    held = run.inside.copy()
+    for length in range(1, longest + 1):
+        starts = np.flatnonzero(held)
+        if length < longest:
+            place = run.fingerprints(starts, length) >> np.uint64(64 - bits)
+            held[starts] = marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+            starts = np.flatnonzero(held)
+        yield length, starts
+        held = held[:-1] & held[1:]
 
-def _fingerprint_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang, words in _slices(batch):
-            run = _Words(lang, words)
-            for length in (1, 2):
-                prints = run.fingerprints(np.flatnonzero(run.unbroken(length)), length)
-                different, n = np.unique(prints, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(different.view(np.int64)), pa.array(n)], ["print", "n"])
 
-
-def _places(prints: np.ndarray, bits: int) -> np.ndarray:
-    return prints >> np.uint64(64 - bits)
-
-
-def _marks(documents: DataFrame, min_count: int, bits: int) -> np.ndarray:
-    """Bits set where a frequent word or pair has its fingerprint. Their number is fixed, whatever the input."""
-    counts = documents.mapInArrow(_fingerprint_counts, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
-    places = counts.where(F.col("n") >= min_count).select(F.shiftrightunsigned("print", 64 - bits).alias("place"))
-    octets = places.groupBy(F.expr("place div 8").alias("at")).agg(F.expr("bit_or(shiftleft(1, int(place % 8)))").alias("octet"))
-    found = octets.toArrow()
+def _marks(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
+    """Bits set where a frequent sequence has its fingerprint. Their number is fixed, whatever the input."""
     marks = np.zeros(1 << (bits - 3), np.uint8)
-    marks[found["at"].to_numpy()] = found["octet"].to_numpy()
+    for length in range(1, LONGEST):
+        known = texts.sparkSession.sparkContext.broadcast(marks)
+
+        def count(batches: Iterator[pa.RecordBatch], length: int = length, known=known) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for run in _slices(batch):
+                    *_, (_, starts) = _sequences(run, known.value, length)
+                    different, n = np.unique(run.fingerprints(starts, length), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(different.view(np.int64)), pa.array(n)], ["print", "n"])
+
+        counts = texts.mapInArrow(count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
+        places = counts.where(F.col("n") >= min_count).select(F.shiftrightunsigned("print", 64 - bits).alias("place"))
+        octets = places.groupBy(F.expr("place div 8").alias("at")).agg(F.expr("bit_or(shiftleft(1, int(place % 8)))").alias("octet"))
+        found = octets.toArrow()
+        marks[found["at"].to_numpy()] |= found["octet"].to_numpy().astype(np.uint8)
     return marks
 
 
@@ -117,6 +132,12 @@ def _phrases(run: _Words, starts: np.ndarray, length: int) -> tuple[list[bytes],
     return list(map(b" ".join, zip(*words))), n
 
 
+def _counted(lang: str, phrases: list[bytes], length: int, n: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.repeat(lang, len(n)), pa.array(phrases, pa.binary()).cast(pa.string()),
+               pa.repeat(pa.scalar(length, pa.int32()), len(n)), pa.array(n.astype(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+
+
 def phrase_counts(documents: DataFrame, min_count: int, bits: int = MARK_BITS) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``n`` of all sequences of up to ``LONGEST`` words that occur ``min_count`` times.
 
@@ -125,34 +146,13 @@ def phrase_counts(documents: DataFrame, min_count: int, bits: int = MARK_BITS) -
     texts = documents.select("lang", "text")
     marks = texts.sparkSession.sparkContext.broadcast(_marks(texts, min_count, bits))
 
-    def marked(prints: np.ndarray) -> np.ndarray:
-        place = _places(prints, bits)
-        return marks.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, words in _slices(batch):
-                run = _Words(lang, words)
-                frequent, texts, lengths, counts = {}, [b""], [np.zeros(1, np.int32)], [run.inside.sum(keepdims=True)]
-                for length in (1, 2):
-                    frequent[length] = run.unbroken(length)
-                    starts = np.flatnonzero(frequent[length])
-                    frequent[length][starts] = marked(run.fingerprints(starts, length))
-                for length in range(1, LONGEST + 1):
-                    held = frequent[min(length, 2)]
-                    held = held[: max(len(run.ids) - length + 1, 0)].copy()
-                    for part in (1, 2):
-                        for i in range(length - part + 1):
-                            held &= frequent[part][i : i + len(held)]
-                    phrases, n = _phrases(run, np.flatnonzero(held), length)
-                    texts += phrases
-                    lengths.append(np.full(len(n), length, np.int32))
-                    counts.append(n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(texts)), pa.array(texts, pa.binary()).cast(pa.string()),
-                     pa.array(np.concatenate(lengths)), pa.array(np.concatenate(counts).astype(np.int64))],
-                    ["lang", "phrase", "words", "n"],
-                )
+            for run in _slices(batch):
+                yield _counted(run.lang, [b""], 0, run.inside.sum(keepdims=True))
+                for length, starts in _sequences(run, marks.value, LONGEST):
+                    phrases, n = _phrases(run, starts, length)
+                    yield _counted(run.lang, phrases, length, n)
 
     counts = texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= min_count) | (F.col("words") == 0))

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from hoopframe.llm import collocations as C
 
@@ -64,12 +65,9 @@ def test_colliding_fingerprints_are_told_apart(monkeypatch):
     assert counts == {b"a b": 3, b"b c": 1, b"c a": 1, b"b d": 1, b"d a": 1}
 
 
-def test_long_texts_in_slices(monkeypatch):
-    import pyarrow as pa
-
+def test_long_texts_in_runs(monkeypatch):
     text = "one two, three. four " * 50
     monkeypatch.setattr(C, "_SLICE", 20)
-    batch = pa.RecordBatch.from_pydict({"lang": pa.array([None], pa.string()), "text": [text]})
-    runs = list(C._slices(batch))
+    runs = list(C._runs(pa.array([text.encode(), b"", b"last"])))
     assert len(runs) > 20
-    assert [w.decode() for _, words in runs for w in words if w != b"\xff"] == re.findall(r"\w+", text)
+    assert [w.decode() for words in runs for w in words if w != b"\xff"] == [*re.findall(r"\w+", text), "last"]
