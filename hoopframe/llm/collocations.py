@@ -25,6 +25,8 @@ LONGEST = 4
 #: Logarithm of the bits that mark frequent fingerprints, 32 MB. More frequent ones let more rare phrases reach
 #: the second count; the results stay the same.
 MARK_BITS = 28
+#: Bits of a fingerprint that are counted by. Sequences that share them may be marked though each is rare.
+PRINT_BITS = 40
 _SLICE = 2 << 20
 _BREAK = b"\xff"  # no UTF-8 text has this byte
 _BYTES = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256))
@@ -106,11 +108,12 @@ def _marks(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
             for batch in batches:
                 for run in _slices(batch):
                     *_, (_, starts) = _sequences(run, known.value, length)
-                    different, n = np.unique(run.fingerprints(starts, length), return_counts=True)
+                    prints = run.fingerprints(starts, length) >> np.uint64(64 - PRINT_BITS)
+                    different, n = np.unique(prints, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(different.view(np.int64)), pa.array(n)], ["print", "n"])
 
         counts = texts.mapInArrow(count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
-        places = counts.where(F.col("n") >= min_count).select(F.shiftrightunsigned("print", 64 - bits).alias("place"))
+        places = counts.where(F.col("n") >= min_count).select(F.shiftrightunsigned("print", PRINT_BITS - bits).alias("place"))
         octets = places.groupBy(F.expr("place div 8").alias("at")).agg(F.expr("bit_or(shiftleft(1, int(place % 8)))").alias("octet"))
         found = octets.toArrow()
         marks[found["at"].to_numpy()] |= found["octet"].to_numpy().astype(np.uint8)
