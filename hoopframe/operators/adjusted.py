@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _SCHEMA = "league string, season int, team string, games bigint, rating double, home_edge double, schedule double"
 
 
-def _solve(pairs: pd.DataFrame) -> pd.DataFrame:
+def solve_ratings(pairs: pd.DataFrame) -> pd.DataFrame:
     """Least squares over one season's summed pairings: normal equations of ratings and home edge."""
     teams = np.unique(pairs[["home_team", "away_team"]].to_numpy(dtype=str))
     n = len(teams)
@@ -50,4 +50,4 @@ def adjusted_ratings(results: DataFrame) -> DataFrame:
     pairs = counting.groupBy("league", "season", "home_team", "away_team").agg(
         F.count(F.lit(1)).alias("games"), F.sum(margin).alias("margin")
     )
-    return pairs.groupBy("league", "season").applyInPandas(_solve, _SCHEMA)
+    return pairs.groupBy("league", "season").applyInPandas(solve_ratings, _SCHEMA)

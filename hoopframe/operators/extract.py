@@ -197,7 +197,7 @@ def parse_box_scores(totals: DataFrame) -> DataFrame:
     return t.select("fetch_id", "location", F.inline(F.array(parse_stat_cells(F.col("cells")))))
 
 
-def _with_resolved(parsed: DataFrame, roster: DataFrame, league_col: str = "league") -> DataFrame:
+def with_resolved(parsed: DataFrame, roster: DataFrame, league_col: str = "league") -> DataFrame:
     """Resolve both club names of each parsed page to site codes within its league."""
     names = parsed.select(
         "fetch_id", F.col(league_col).alias("league"),
@@ -229,23 +229,31 @@ def resolve_team_codes(pages: DataFrame, roster: DataFrame) -> DataFrame:
     return resolve_names(names, roster, "name").select("fetch_id", "side", "name", "site_code")
 
 
-def _page_checks(scanned: DataFrame, roster: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def page_checks(scanned: DataFrame, roster: DataFrame, pages: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Manifest rows with their parsed page, resolved codes and the first failing check.
 
     With ``pages``, ``scanned`` needs only the manifest columns with
     ``fetch_id`` and ``found``: every page is parsed where it is read and
     only its parsed header and totals rows are joined on ``fetch_id``, so no
-    HTML crosses a shuffle. ``pages`` may also be parsed already (``parsed_pages``).
+    HTML crosses a shuffle. ``pages`` may also be parsed already (``parsed_pages``);
+    its columns named in ``keep`` then come along.
     """
     if pages is None:
         pages = scanned.where(F.col("found")).select("fetch_id", "url", "html")
     parsed = pages if "totals" in pages.columns else parsed_pages(pages)
-    parsed = parsed.select("fetch_id", "home_name", "away_name", "totals")
+    parsed = parsed.select("fetch_id", "home_name", "away_name", "totals", *keep)
     manifest = scanned.drop("html")
     j = manifest.join(parsed, "fetch_id", "left")
-    j = _with_resolved(j, roster)
-    stats = F.transform(F.col("totals"), lambda c: parse_stat_cells(F.slice(c, 2, F.size(c))))
-    j = j.withColumn("stats", stats)
+    return judged_pages(j.withColumn("totals", F.transform("totals", lambda c: F.slice(c, 2, F.size(c)))), roster)
+
+
+def judged_pages(parsed: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add ``stats``, ``home_code``, ``away_code`` and ``reason``, the first failing check.
+
+    ``parsed`` has ``found``, the names on the page and ``totals``: the statistic cells of each Totals row in known order.
+    """
+    j = with_resolved(parsed, roster)
+    j = j.withColumn("stats", F.transform("totals", parse_stat_cells))
     reason = (
         F.when(~F.col("found"), F.lit("missing"))
         .when(F.size("totals") != 2, F.lit("totals_count"))
@@ -257,7 +265,7 @@ def _page_checks(scanned: DataFrame, roster: DataFrame, pages: DataFrame | None
 
 def page_rejects(scanned: DataFrame, roster: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Manifest games whose page is missing or invalid, with the first failing reason."""
-    checked = _page_checks(scanned, roster, pages)
+    checked = page_checks(scanned, roster, pages)
     return checked.where(F.col("reason").isNotNull()).select("league", "season", "game_code", "url", "reason")
 
 
@@ -268,7 +276,7 @@ def unknown_clubs(scanned: DataFrame, roster: DataFrame, pages: DataFrame | None
     last, then to the first in order. Each different name is compared once, with its league's
     names held in one array: a few hundred, whatever the number of pages.
     """
-    checked = _page_checks(scanned, roster, pages).where(F.col("reason") == "unknown_team")
+    checked = page_checks(scanned, roster, pages).where(F.col("reason") == "unknown_team")
     side = lambda s: F.struct(F.lit(s).alias("side"), F.col(f"{s}_name").alias("name"), F.col(f"{s}_code").alias("code"))
     names = checked.select("league", "season", "game_code", "url", F.inline(F.array(side("home"), side("away"))))
     names = names.where(F.col("code").isNull()).drop("code")
@@ -292,7 +300,11 @@ def page_outcomes(scanned: DataFrame, roster: DataFrame, aliases: DataFrame, pag
     Columns: ``url, fetch_id, game_code, reason`` and the box-score columns
     (NULL measures on a rejected game).
     """
-    checked = _page_checks(scanned, roster, pages)
+    return checked_outcomes(page_checks(scanned, roster, pages), aliases)
+
+
+def checked_outcomes(checked: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``page_outcomes`` of pages whose codes, statistics and first failing check are known."""
     sides = F.when(
         F.col("reason").isNull(),
         F.array(

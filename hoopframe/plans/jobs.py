@@ -22,8 +22,11 @@ from hoopframe.operators import ordering as O
 from hoopframe.operators import ranking as R
 from hoopframe.operators import stats as ST
 from hoopframe.operators.adjusted import adjusted_ratings
+from hoopframe.operators.archive import archived_outcomes, compared_with_stored
 from hoopframe.operators.corrections import snapshot_corrections
+from hoopframe.operators.forecast import latest_seasons, season_forecast
 from hoopframe.operators.places import places
+from hoopframe.operators.players import player_games, player_season_stats
 from hoopframe.operators.standings import league_table
 from hoopframe.operators.turning import turning_points
 from hoopframe.plans import known as K
@@ -286,6 +289,14 @@ def adjusted_ratings_job(spark: SparkSession, base: str) -> DataFrame:
     return adjusted_ratings(results(spark, base))
 
 
+def season_forecast_job(spark: SparkSession, base: str) -> DataFrame:
+    """Expected wins and chances of finishing first in each league's latest season; only its games are read on."""
+    clubs = latest_seasons(roster_team_seasons(spark, base))
+    seasons = clubs.select("league", "season").distinct()
+    snapshots = read_table(spark, base, "box_snapshots").join(seasons, ["league", "season"], "left_semi")
+    return season_forecast(latest_box_scores(snapshots), clubs)
+
+
 def snapshot_corrections_job(spark: SparkSession, base: str) -> DataFrame:
     return snapshot_corrections(read_table(spark, base, "box_snapshots"))
 
@@ -416,6 +427,33 @@ def box_scores_from_pages_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(out).select(*BOX_COLUMNS)
 
 
+def player_season_stats_job(spark: SparkSession, base: str) -> DataFrame:
+    games = player_games(
+        read_table(spark, base, "game_pages"), clean_roster(spark, base), read_table(spark, base, "code_aliases")
+    )
+    return player_season_stats(games)
+
+
+def archive_backfill_job(spark: SparkSession, base: str) -> DataFrame:
+    """Box scores of archived pages beside the stored ones; invalid pages are written with their reasons.
+
+    Pages are parsed once, into the shared folder. Of the deliveries, only those of games on the pages are read on.
+    """
+    outcomes = archived_outcomes(
+        read_table(spark, base, "archive_pages"), read_table(spark, base, "leagues"), clean_roster(spark, base),
+        read_table(spark, base, "code_aliases"),
+    )
+    staged = scratch_path(spark, "archive_outcomes")
+    outcomes.write.parquet(staged)
+    outcomes = spark.read.schema(outcomes.schema).parquet(staged)
+    outcomes.where("reason is not null").select("league", "season", "game_code", "url", "reason").write.parquet(
+        scratch_path(spark, "archive_rejects")
+    )
+    rows = outcomes.where("reason is null").select(*BOX_COLUMNS)
+    snapshots = read_table(spark, base, "box_snapshots").join(rows.select("game_id"), "game_id", "left_semi")
+    return compared_with_stored(rows, latest_box_scores(snapshots))
+
+
 def page_layout_check_job(spark: SparkSession, base: str) -> DataFrame:
     return X.page_layout_check(read_table(spark, base, "game_pages"))
 

@@ -96,3 +96,8 @@ def url_league(url: str = "url"):
 
 def url_param(name: str, url: str = "url"):
     return F.regexp_extract(F.col(url), rf"[?&]{name}=([^&#]*)", 1)
+
+
+def url_season(url: str = "url"):
+    """Season of a url's ``seasoncode=E<season>``; NULL without one."""
+    return F.regexp_extract(F.col(url), r"[?&]seasoncode=E([0-9]+)", 1).try_cast("int")
