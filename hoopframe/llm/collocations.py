@@ -28,6 +28,7 @@ MARK_BITS = 28
 #: Bits of a fingerprint that are counted by. Sequences that share them may be marked though each is rare.
 PRINT_BITS = 40
 _SLICE = 2 << 20
+_HELD = 4 << 20  # different fingerprints that a task adds up before it sends them on
 _BREAK = b"\xff"  # no UTF-8 text has this byte
 _BYTES = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256))
 _BASE = 0x9E3779B97F4A7C15
@@ -98,6 +99,23 @@ def _sequences(run: _Words, marks: np.ndarray, longest: int) -> Iterator[tuple[i
         held = held[:-1] & held[1:]
 
 
+def _added_up(prints: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Different fingerprints with their numbers, added up over as many runs of text as fit in memory."""
+    held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    batch = lambda: pa.RecordBatch.from_arrays([pa.array(held.view(np.int64)), pa.array(counts)], ["print", "n"])
+    for found in prints:
+        different, n = np.unique(found, return_counts=True)
+        held, counts = np.concatenate([held, different]), np.concatenate([counts, n])
+        order = np.argsort(held, kind="stable")
+        held, counts = held[order], counts[order]
+        first = np.flatnonzero(np.diff(held, prepend=~held[:1]))
+        held, counts = held[first], np.add.reduceat(counts, first) if len(first) else counts
+        if len(held) >= _HELD:
+            yield batch()
+            held, counts = held[:0], counts[:0]
+    yield batch()
+
+
 def _marks(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
     """Bits set where a frequent sequence has its fingerprint. Their number is fixed, whatever the input."""
     marks = np.zeros(1 << (bits - 3), np.uint8)
@@ -105,14 +123,16 @@ def _marks(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
         known = texts.sparkSession.sparkContext.broadcast(marks)
 
         def count(batches: Iterator[pa.RecordBatch], length: int = length, known=known) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for run in _slices(batch):
-                    *_, (_, starts) = _sequences(run, known.value, length)
-                    prints = run.fingerprints(starts, length) >> np.uint64(64 - PRINT_BITS)
-                    different, n = np.unique(prints, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(different.view(np.int64)), pa.array(n)], ["print", "n"])
-
-        counts = texts.mapInArrow(count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
+            def prints() -> Iterator[np.ndarray]:
+                for batch in batches:
+                    for run in _slices(batch):
+                        *_, (_, starts) = _sequences(run, known.value, length)
+                        yield run.fingerprints(starts, length) >> np.uint64(64 - PRINT_BITS)
+
+            return _added_up(prints())
+
+        # Tasks have added up what they can: shuffled first, the rest isn't sorted on disk for a second try.
+        counts = texts.mapInArrow(count, "print long, n long").repartition("print").groupBy("print").agg(F.sum("n").alias("n"))
         places = counts.where(F.col("n") >= min_count).select(F.shiftrightunsigned("print", PRINT_BITS - bits).alias("place"))
         octets = places.groupBy(F.expr("place div 8").alias("at")).agg(F.expr("bit_or(shiftleft(1, int(place % 8)))").alias("octet"))
         found = octets.toArrow()
