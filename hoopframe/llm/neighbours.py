@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors and queries compared at once.
-BLOCK_ROWS, BLOCK_QUERIES = 8192, 1024
+BLOCK_ROWS, BLOCK_QUERIES = 16_384, 1024
 #: Width of the error bound in standard deviations; the chance to miss a neighbour shrinks with it.
 BOUND = 3.0
 #: Rows that the cells are fitted on, about, and the most cells.
