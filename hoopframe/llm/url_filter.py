@@ -11,12 +11,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopframe.llm.support import staged
+
 ORDER = 5
+BATCH_URLS = 4096  # scored at once
 _STEPS = 50  # of the calibration's histogram, for each unit of log-likelihood
 _ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -108,40 +110,71 @@ def _scores(keys: np.ndarray, counts: np.ndarray, texts: list[str]) -> np.ndarra
     return np.bincount(row, good - bad, len(texts)) / np.bincount(row, minlength=len(texts))
 
 
+def _needed(table: pa.Table) -> pa.Table:
+    """The different sequences that a batch of URLs asks for."""
+    texts, keys = table["body"].to_pylist(), []
+    for start in range(0, len(texts), 1000):
+        grams, befores, _ = _contexts(texts[start : start + 1000])
+        keys.append(np.unique(np.concatenate([grams.ravel(), befores.ravel()])))
+    keys = np.unique(np.concatenate(keys))
+    return pa.table({"batch": pa.array(np.full(len(keys), table["batch"][0].as_py())), "key": pa.array(keys)})
+
+
+def _score(urls: pa.Table, counts: pa.Table) -> pa.Table:
+    texts, counts = urls["body"].to_pylist(), counts.sort_by("key")
+    columns = np.array([np.r_[counts[name].to_numpy(), 0] for name in ("good", "bad")], np.int64)
+    keys = counts["key"].to_numpy()
+    found = [_scores(keys, columns, texts[i : i + 1000]) for i in range(0, len(texts), 1000)]
+    return pa.table({"body": urls["body"], "score": pa.array(np.concatenate(found) if found else [], pa.float64())})
+
+
+def scored(bodies: DataFrame, counts: DataFrame) -> DataFrame:
+    """``body`` and ``score`` of each different URL in ``bodies``.
+
+    URLs are dealt into batches. A batch asks once for each sequence that its URLs hold, a join with ``counts`` answers, and
+    the batch is scored where its answers arrive. So no task and no driver holds the whole model.
+    """
+    urls = staged(bodies.distinct(), "urls_to_score")
+    batches = urls.count() // BATCH_URLS + 1
+    dealt = urls.withColumn("batch", F.pmod(F.xxhash64("body"), F.lit(batches)))
+    asked = dealt.groupBy("batch").applyInArrow(_needed, "batch long, key long")
+    answers = asked.join(counts, "key").groupBy("batch")
+    return dealt.groupBy("batch").cogroup(answers).applyInArrow(_score, "body string, score double")
+
+
 def judged(df: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
     """``df`` with ``host``, ``path``, ``rule`` (null if none fits) and ``verdict`` (``allow`` or ``block``).
 
     Rules look at host and path, the models at the whole URL. All URLs that a rule fits take part: four fifths of the different ones train, the others set the limit at
     which both kinds are told apart best. Without URLs of both kinds, those without a rule
     are allowed. Null and malformed URLs are judged as empty texts. All rows stay; existing columns of
-    the four names are replaced.
+    the four names are replaced. Names that start with ``_url_`` are used inside and must be free.
     """
     host, path = host_and_path(F.col(url))
-    parts = df.withColumns({"_body": whole_url(F.col(url)), "host": host, "path": path})
-    ruled = parts.withColumn("_rule", longest_rule(rules, F.col("host"), F.col("path")))
-    known = ruled.where("_rule is not null").select(F.col("_body").alias("body"), (F.col("_rule.verdict") == "allow").alias("allowed"))
+    parts = df.withColumns({"_url_body": whole_url(F.col(url)), "host": host, "path": path})
+    ruled = parts.withColumn("_url_rule", longest_rule(rules, F.col("host"), F.col("path")))
+    allowed = (F.col("_url_rule.verdict") == "allow").alias("allowed")
+    known = ruled.where("_url_rule is not null").select(F.col("_url_body").alias("body"), allowed)
     trains = F.pmod(F.xxhash64("body"), F.lit(5)) > 0
-    counted = known.where(trains).mapInArrow(_count, "key long, good long, bad long")
-    gathered = counted.groupBy("key").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toArrow().sort_by("key")
-    counts = np.array([np.r_[gathered[name].to_numpy(), 0] for name in ("good", "bad")], np.int64)
-    model = df.sparkSession.sparkContext.broadcast((gathered["key"].to_numpy(), counts))
-
-    @F.pandas_udf("double")
-    def score(bodies: pd.Series) -> pd.Series:
-        texts = bodies.tolist()
-        found = [_scores(*model.value, texts[i : i + 1000]) for i in range(0, len(texts), 1000)]
-        return pd.Series(np.concatenate(found) if found else [], dtype="float64")
-
+    counts = known.where(trains).mapInArrow(_count, "key long, good long, bad long").groupBy("key").agg(
+        F.sum("good").alias("good"), F.sum("bad").alias("bad")
+    )
+    held_out = known.where(~trains).groupBy("body", "allowed").count()
+    unruled = ruled.where("_url_rule is null").select(F.col("_url_body").alias("body"))
+    scores = staged(scored(unruled.union(held_out.select("body")), counts), "url_scores")
     bars = (
-        known.where(~trains).groupBy(F.floor(score("body") * _STEPS).alias("bar"))
-        .agg(F.sum(F.col("allowed").cast("long")).alias("good"), F.count("*").alias("n")).orderBy("bar").collect()
+        held_out.join(scores, "body").groupBy(F.floor(F.col("score") * _STEPS).alias("bar"))
+        .agg(F.sum(F.when(F.col("allowed"), F.col("count")).otherwise(0)).alias("good"), F.sum("count").alias("n"))
+        .orderBy("bar").collect()
     )
     limit = _best_limit([(r["bar"] / _STEPS, r["good"], r["n"] - r["good"]) for r in bars])
-    judged_by_model = F.when(score("_body") >= limit, "allow").otherwise("block")
+    by_model = F.when(F.col("_url_score") >= limit, "allow").otherwise("block")
+    found = scores.select(F.col("body").alias("_url_body"), F.col("score").alias("_url_score"))
     return (
-        ruled.withColumn("rule", F.col("_rule.rule"))
-        .withColumn("verdict", F.coalesce("_rule.verdict", judged_by_model))
-        .drop("_rule", "_body")
+        ruled.join(found, "_url_body", "left")
+        .withColumn("rule", F.col("_url_rule.rule"))
+        .withColumn("verdict", F.coalesce("_url_rule.verdict", by_model))
+        .drop("_url_rule", "_url_body", "_url_score")
     )
 
 
