@@ -10,6 +10,8 @@ All work is done by built-in column functions.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,18 +20,30 @@ from hoopframe.llm.support import staged
 ROWS, WIDTH = 3, 8  # cells of a table
 _CHECK = 0xFFFF
 _PEELS = 12
+#: Paragraphs of more code points are cut behind about every 32nd word, which the words themselves decide.
+LONG = 500
+_WORD_END = "(?<=[ ,;:.!?、。，])"
 
 
 def paragraph_digests(text: Column) -> Column:
     """A distinct digest for each different paragraph of ``text``.
 
-    Paragraphs end at line breaks. The first is also cut into its sentences, as it may be all there is. A digest's
-    low 16 bits check the others, so that a mixture of digests is recognised.
+    Paragraphs end at line breaks. The first is also cut into its sentences, as it may be all there is. What is then still
+    longer than ``LONG`` is cut behind each word whose hash is a multiple of 32, so that an edit changes only the pieces
+    it touches; a long run without spaces or punctuation stays whole. A digest's low 16 bits check the others, so that a mixture of
+    digests is recognised.
     """
     lines = F.split(text, "\n")
     first = F.split(F.try_element_at(lines, F.lit(1)), "(?<=[.!?]) ")
     parts = F.filter(F.concat(first, F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))), lambda p: p != "")
 
+    def pieces(part: Column) -> Column:
+        ends = lambda word: F.xxhash64(word).bitwiseAND(F.lit(31)) == 0
+        marked = F.transform(F.split(part, _WORD_END), lambda w: F.when(ends(w), F.concat(w, F.lit("\n"))).otherwise(w))
+        return F.filter(F.split(F.array_join(marked, ""), "\n"), lambda p: p != "")
+
+    parts = F.flatten(F.transform(parts, lambda p: F.when(F.length(p) > LONG, pieces(p)).otherwise(F.array(p))))
+
     def digest(part: Column) -> Column:
         high = F.shiftrightunsigned(F.xxhash64(part), 16)
         return F.shiftleft(high, 16).bitwiseOR(F.xxhash64(high).bitwiseAND(F.lit(_CHECK)))
@@ -121,6 +135,20 @@ def differences(pairs: DataFrame) -> DataFrame:
     return found.groupBy("pair").agg(F.sum("differ").alias("differ"))
 
 
+def _constant(values: list, kind: str) -> Column:
+    """An array that is one constant of the plan, however long it is. None becomes null."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
+def _range_of(value: Column, cuts: list[int]) -> Column:
+    """How many of the sorted ``cuts`` are at most ``value``: first by groups of cuts, then within one group."""
+    size = int(len(cuts) ** 0.5) + 1
+    groups = [cuts[i : i + size] for i in range(0, len(cuts), size)] or [[]]
+    reached = lambda array: F.size(F.filter(array, lambda c: c <= value))
+    group = F.greatest(reached(_constant([g[0] for g in groups if g], "long")) - 1, F.lit(0))
+    return group * size + reached(F.get(_constant(groups, "array<long>"), group))
+
+
 def with_successor(df: DataFrame, key: str, text: str, name: str) -> DataFrame:
     """``df`` with the text of the next row by ``key`` as ``name``; the last row is followed by the first.
 
@@ -130,19 +158,16 @@ def with_successor(df: DataFrame, key: str, text: str, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     order = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)))
-    ranges = min(1000, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cuts = df.select(order.alias("k")).agg(F.percentile_approx("k", [i / ranges for i in range(1, ranges)], 10 * ranges))
-    inner = sorted(set(cuts.first()[0] or []))
-    at = F.size(F.filter(F.array(*map(F.lit, inner)).cast("array<long>"), lambda c: c <= F.col("_order")))
-    placed = df.withColumn("_order", order).withColumn("_range", at)
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = _constant([i / ranges for i in range(1, ranges)], "double")
+    cuts = df.select(order.alias("k")).agg(F.percentile_approx("k", shares, 10 * ranges)).first()[0]
+    placed = df.withColumn("_order", order).withColumn("_range", _range_of(F.col("_order"), sorted(set(cuts or []))))
     firsts = sorted((r[0], r[1]) for r in placed.groupBy("_range").agg(F.min("_order")).collect())
-    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
-    guest_of = F.try_element_at(
-        F.map_from_arrays(
-            F.array(*map(F.lit, before)).cast("array<long>"), F.array(*map(F.lit, before.values())).cast("array<int>")
-        ),
-        F.col("_order"),
-    )
+    first_of, before = [None] * (ranges + 1), [None] * (ranges + 1)
+    for i, (at, first) in enumerate(firsts):
+        first_of[at], before[at] = first, firsts[i - 1][0]
+    in_range = lambda values, kind: F.get(_constant(values, kind), F.col("_range"))
+    guest_of = F.when(F.col("_order") == in_range(first_of, "long"), in_range(before, "int"))
     own = F.struct(F.col("_range").alias("range"), F.lit(False).alias("guest"))
     guest = F.struct(guest_of.alias("range"), F.lit(True).alias("guest"))
     dealt = placed.withColumn(
