@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from hoopframe.operators.extract import page_outcomes, split_outcomes
 from hoopframe.plans.season import team_season_stats
 from hoopframe.plans.storage import path_exists
-from hoopframe.schema import BOX_COLUMNS, SNAPSHOT_CSV_RENAMES, TEAM_SEASON_KEYS, TEAM_SEASON_STATS_COLUMNS, box_score_schema
+from hoopframe.schema import BOX_COLUMNS, TEAM_SEASON_KEYS, TEAM_SEASON_STATS_COLUMNS, box_score_schema
 from hoopframe.session import scratch_path
 from hoopframe.sources.pages import game_manifest, scan_pages
-from hoopframe.sources.snapshots import latest_box_scores, read_snapshot_files, write_partitioned
+from hoopframe.sources.snapshots import latest_box_scores, read_snapshot_files, write_season_files
 
 _SEASON = ["league", "season"]
 
@@ -85,20 +85,14 @@ def update_seasons(requests: DataFrame, sources: Sources, store: str, overwrite:
     spark = requests.sparkSession
     asked = _requested(requests)
     name = lambda r: _snapshot(r, r.completed_rounds)
-    # Spark leaves this file when a write is complete, so a season cut off half-way is made again.
+    # This file is written last, so a season cut off half-way is made again.
     complete = lambda r: path_exists(spark, f"{store}/{name(r)}/_SUCCESS")
     new = [r for r in asked if overwrite or not complete(r)]
     to_do = spark.createDataFrame(new, requests.select(*_SEASON, "completed_rounds", "done_rounds").schema)
     stored = _stored_rounds(sources.snapshots, new)
     played, rejects = _new_rounds(to_do, sources)
     box = stored.join(played.select("game_id", "team"), ["game_id", "team"], "left_anti").select(*BOX_COLUMNS).union(played)
-    made = scratch_path(spark, "updated_seasons")
-    write_partitioned(box, made)
-    columns = [F.col(ours).alias(theirs) for theirs, ours in SNAPSHOT_CSV_RENAMES.items()]
-    for r in new:
-        # One league's season: a few hundred rows, read from its own partition.
-        season = spark.read.schema(box.schema).parquet(made).where((F.col("league") == r.league) & (F.col("season") == r.season))
-        season.select(*columns).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{store}/{name(r)}")
+    write_season_files(box.repartition(*_SEASON), [(r.league, r.season, name(r)) for r in new], store, replace=True)
     if not asked:
         return SeasonUpdate(spark.createDataFrame([], box_score_schema()), rejects)
     return SeasonUpdate(read_snapshot_files(spark, store, [name(r) for r in asked]).select(*BOX_COLUMNS), rejects)
