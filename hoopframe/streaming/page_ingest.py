@@ -73,7 +73,7 @@ def merge_outcomes(spark: SparkSession, store_path: str, pages: DataFrame, manif
         # Whole touched partitions are rewritten, so all their stored rows take part.
         parts = STORE.touched_partitions(new)
         stored = spark.read.parquet(store_path).select(*new.columns)
-        new = new.unionByName(stored.where(STORE._partition_filter(parts)))
+        new = new.unionByName(STORE.in_partitions(stored, parts))
     latest = new.groupBy("url").agg(
         F.max(F.struct("fetched_at", "fetch_id")).getField("fetch_id").alias("fetch_id")
     )
