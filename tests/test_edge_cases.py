@@ -56,6 +56,17 @@ def test_conflicting_copies_with_equal_load_time_fail(spark):
         latest_box_scores(snaps).collect()
 
 
+def test_only_copies_that_share_a_load_time_are_merged(spark):
+    snaps = snapshot_rows(spark, [
+        (T1, "2026_1_AA_BB", "AA", None, 7), (T1, "2026_1_AA_BB", "AA", 80, None), (T1, "2026_1_AA_BB", "AA", 80, 7),
+        (T0, "2026_1_AA_BB", "AA", 99, 9), (None, "2026_1_AA_BB", "AA", 98, 8), (None, "2026_1_AA_BB", "BB", 70, 1),
+    ])
+    box = latest_box_scores(snaps)
+    assert [(r.team, r.pts, r.pir) for r in box.collect()] == [("AA", 80, 7)]
+    # An aggregate over all columns of all rows took most of the time.
+    assert "SortAggregate" not in box._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tied_ranks_take_the_truncated_mean_position(spark):
     df = spark.createDataFrame(
         [("L", 2026, t, float(v), float(v)) for t, v in zip("abcdef", [9, 7, 7, 7, 5, 5])]
