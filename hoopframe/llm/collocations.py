@@ -29,6 +29,8 @@ MARK_BITS = 28
 PRINT_BITS = 40
 _SLICE = 2 << 20
 _HELD = 4 << 20  # different fingerprints that a task adds up before it sends them on
+_PART_BITS = 10  # fingerprints are dealt out by their first bits
+_PART = "part int, prints binary, counts binary"
 _BREAK = b"\xff"  # no UTF-8 text has this byte
 _BYTES = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256))
 _BASE = 0x9E3779B97F4A7C15
@@ -99,21 +101,47 @@ def _sequences(run: _Words, marks: np.ndarray, longest: int) -> Iterator[tuple[i
         held = held[:-1] & held[1:]
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the second ones and so on, so that small numbers compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _summed(prints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each fingerprint once, in ascending order, with the sum of its counts."""
+    order = np.argsort(prints, kind="stable")
+    prints, counts = prints[order], counts[order]
+    first = np.flatnonzero(np.diff(prints, prepend=~prints[:1]))
+    return prints[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def _parts(prints: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Ascending fingerprints by their first bits; of the others, the steps from one to the next are kept."""
+    low = np.uint64(PRINT_BITS - _PART_BITS)
+    parts, starts = np.unique(prints >> low, return_index=True)
+    ranges = list(zip(starts.tolist(), [*starts[1:].tolist(), len(prints)]))
+    rest = prints & np.uint64((1 << int(low)) - 1)
+    steps = np.diff(rest, prepend=rest[:1])
+    steps[starts] = rest[starts]
+    steps = steps.astype(np.uint32)
+    columns = [pa.array(parts.astype(np.int32)), pa.array([_planes(steps[i:j]) for i, j in ranges], pa.binary()),
+               pa.array([_planes(counts[i:j]) for i, j in ranges], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["part", "prints", "counts"])
+
+
 def _added_up(prints: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Different fingerprints with their numbers, added up over as many runs of text as fit in memory."""
     held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    batch = lambda: pa.RecordBatch.from_arrays([pa.array(held.view(np.int64)), pa.array(counts)], ["print", "n"])
     for found in prints:
         different, n = np.unique(found, return_counts=True)
-        held, counts = np.concatenate([held, different]), np.concatenate([counts, n])
-        order = np.argsort(held, kind="stable")
-        held, counts = held[order], counts[order]
-        first = np.flatnonzero(np.diff(held, prepend=~held[:1]))
-        held, counts = held[first], np.add.reduceat(counts, first) if len(first) else counts
+        held, counts = _summed(np.concatenate([held, different]), np.concatenate([counts, n]))
         if len(held) >= _HELD:
-            yield batch()
+            yield _parts(held, counts)
             held, counts = held[:0], counts[:0]
-    yield batch()
+    yield _parts(held, counts)
 
 
 def _marks(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
@@ -131,9 +159,14 @@ def _marks(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
 
             return _added_up(prints())
 
-        # Tasks have added up what they can: shuffled first, the rest isn't sorted on disk for a second try.
-        counts = texts.mapInArrow(count, "print long, n long").repartition("print").groupBy("print").agg(F.sum("n").alias("n"))
-        places = counts.where(F.col("n") >= min_count).select(F.shiftrightunsigned("print", PRINT_BITS - bits).alias("place"))
+        def frequent(part: pa.Table) -> pa.Table:
+            prints = [np.cumsum(_numbers(p, np.uint32), dtype=np.uint64) for p in part["prints"].to_pylist()]
+            counts = [_numbers(c, np.int64) for c in part["counts"].to_pylist()]
+            found, n = _summed(np.concatenate(prints), np.concatenate(counts))
+            found = found[n >= min_count] | np.uint64(part["part"][0].as_py() << PRINT_BITS - _PART_BITS)
+            return pa.table({"place": (found >> np.uint64(PRINT_BITS - bits)).astype(np.int64)})
+
+        places = texts.mapInArrow(count, _PART).groupBy("part").applyInArrow(frequent, "place long")
         octets = places.groupBy(F.expr("place div 8").alias("at")).agg(F.expr("bit_or(shiftleft(1, int(place % 8)))").alias("octet"))
         found = octets.toArrow()
         marks[found["at"].to_numpy()] |= found["octet"].to_numpy().astype(np.uint8)

@@ -71,3 +71,18 @@ def test_long_texts_in_runs(monkeypatch):
     runs = list(C._runs(pa.array([text.encode(), b"", b"last"])))
     assert len(runs) > 20
     assert [w.decode() for words in runs for w in words if w != b"\xff"] == [*re.findall(r"\w+", text), "last"]
+
+
+def test_fingerprints_are_sent_in_few_bytes():
+    rng = np.random.default_rng(5)
+    prints = rng.integers(0, 1 << C.PRINT_BITS, 300_000, dtype=np.uint64)
+    (batch,) = C._added_up(iter([prints[:200_000], prints[100_000:]]))
+    found, n = [], []
+    for row in batch.to_pylist():
+        rest = np.cumsum(C._numbers(row["prints"], np.uint32), dtype=np.uint64)
+        found.append(rest + np.uint64(row["part"] << C.PRINT_BITS - C._PART_BITS))
+        n.append(C._numbers(row["counts"], np.int64))
+    expected, times = np.unique(np.concatenate([prints[:200_000], prints[100_000:]]), return_counts=True)
+    assert np.array_equal(np.concatenate(found), expected) and np.array_equal(np.concatenate(n), times)
+    sent = sum(len(pa.compress(row[k], "lz4", asbytes=True)) for row in batch.to_pylist() for k in ("prints", "counts"))
+    assert sent < 5 * len(expected)
