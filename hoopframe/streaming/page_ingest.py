@@ -35,7 +35,7 @@ def early_pages_path(store_path: str) -> str:
 
 def parse_batch(spark: SparkSession, store_path: str, batch: DataFrame, manifest: DataFrame) -> DataFrame:
     """The batch's pages, parsed; those that no game asks for are also kept for later, without their HTML."""
-    parsed = parsed_pages(batch).drop("texts").join(batch.select("fetch_id", "fetched_at"), "fetch_id")
+    parsed = parsed_pages(batch).drop("texts", "rows").join(batch.select("fetch_id", "fetched_at"), "fetch_id")
     # Written once, so that the uses below don't parse the pages again.
     path = scratch_path(spark, "parsed_pages")
     parsed.write.parquet(path)
