@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.functions.columns import ratio
+from hoopframe.functions.columns import computed_once, ratio
 from hoopframe.functions.metrics import metric_expressions
-from hoopframe.operators.extract import cells_of, page_checks, parse_stat_cells, parsed_pages
+from hoopframe.operators.extract import page_checks, parse_stat_cells, parsed_pages
 from hoopframe.operators.teams import apply_aliases
 from hoopframe.schema import COUNT_MEASURES
 from hoopframe.sources.pages import latest_fetches, url_league, url_season
@@ -25,19 +25,19 @@ def _before_totals(cells: Column) -> tuple[Column, Column]:
 def _players(rows: Column, side: str) -> Column:
     """Shirt number, name and 16 statistics make a player row; headings and club rows are shorter."""
     kept = F.filter(rows, lambda c: (F.size(c) == 18) & F.get(c, 0).rlike(r"^\d+$"))
-    return F.transform(kept, lambda c: F.struct(
-        F.lit(side).alias("side"), F.upper(F.get(c, 1)).alias("player"), F.slice(c, 3, 16).alias("cells")
+    named = F.transform(kept, lambda c: F.struct(F.upper(F.get(c, 1)).alias("player"), F.slice(c, 3, 16).alias("cells")))
+    return F.transform(named, lambda p: F.struct(
+        F.lit(side).alias("side"), p["player"].alias("player"), p["cells"].alias("cells"), parse_stat_cells(p["cells"]).alias("stats")
     ))
 
 
 def pages_with_players(pages: DataFrame) -> DataFrame:
-    """``parsed_pages`` with ``players``: the player rows of both sides as ``side, player, cells``."""
-    parsed = parsed_pages(pages).withColumn("rows", F.transform("texts", cells_of))
+    """``parsed_pages`` with ``players``: the player rows of both sides as ``side, player, cells, stats``."""
     home, rest = _before_totals(F.col("rows"))
-    parsed = parsed.select("*", home.alias("home_rows"), rest.alias("rest"))
+    parsed = parsed_pages(pages).select("*", computed_once(home_rows=home, rest=rest))
     away, _ = _before_totals(F.col("rest"))
     players = F.concat(_players(F.col("home_rows"), "home"), _players(away, "away"))
-    return parsed.select("fetch_id", "url", "home_name", "away_name", "totals", players.alias("players"))
+    return parsed.select("fetch_id", "url", "home_name", "away_name", "totals", computed_once(players=players))
 
 
 def player_games(pages: DataFrame, roster: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def player_games(pages: DataFrame, roster: DataFrame, aliases: DataFrame) -> Dat
     )
     checked = page_checks(fetches, roster, pages_with_players(pages), keep=("players",)).where("reason is null")
     rows = checked.select("league", "season", "url", "home_code", "away_code", F.inline("players"))
-    rows = rows.withColumn("stats", parse_stat_cells(F.col("cells"))).where("stats.valid")
+    rows = rows.where("stats.valid")
     seconds = F.col("stats.mts") * 60 + F.split_part(F.get("cells", 0), F.lit(":"), F.lit(2)).cast("long")
     rows = rows.select(
         "league", "season", "url", F.when(F.col("side") == "home", F.col("home_code")).otherwise(F.col("away_code")).alias("team"),
