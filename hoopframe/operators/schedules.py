@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.functions.columns import clean_club_name
+from hoopframe.functions.columns import clean_club_name, computed_once
 from hoopframe.operators.extract import cells_of, row_texts
 from hoopframe.operators.teams import apply_aliases, resolve_names
 from hoopframe.sources.pages import url_league, url_param
@@ -25,7 +25,7 @@ def _page_rows(pages: DataFrame, shape: DataFrame) -> DataFrame:
     )
     limits = shape.select("league", "season", "n_rounds")
     rows = p.join(limits, ["league", "season"], "inner").where(F.col("row_idx") < F.col("n_rounds"))
-    return rows.select("url", "league", "season", "site_code", "row_idx", cells_of(F.col("text")).alias("cells"))
+    return rows.select("url", "league", "season", "site_code", "row_idx", computed_once(cells=cells_of(F.col("text"))))
 
 
 def schedule_rows(pages: DataFrame, shape: DataFrame) -> DataFrame:
