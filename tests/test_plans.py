@@ -70,3 +70,7 @@ def test_html_is_not_shuffled(static_plans):
         out = node.output()
         names = [out.apply(i).name() for i in range(out.size())]
         assert "html" not in names, node.nodeName()
+
+
+def test_league_tables_need_no_python_call_for_each_season(static_plans):
+    assert "FlatMapGroups" not in _plan(J.league_table_job(static_plans, data_dir("sf0.001")))
