@@ -72,5 +72,10 @@ def test_html_is_not_shuffled(static_plans):
         assert "html" not in names, node.nodeName()
 
 
+def test_season_tables_compute_the_box_scores_once(static_plans):
+    plan = _plan(J.team_stats_table(static_plans, data_dir("sf0.001")))
+    assert plan.count("Window [collect_list") == 1
+
+
 def test_league_tables_need_no_python_call_for_each_season(static_plans):
     assert "FlatMapGroups" not in _plan(J.league_table_job(static_plans, data_dir("sf0.001")))
