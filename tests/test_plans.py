@@ -77,5 +77,11 @@ def test_season_tables_compute_the_box_scores_once(static_plans):
     assert plan.count("Window [collect_list") == 1
 
 
+def test_leaderboards_are_shuffled_before_they_grow_long(static_plans):
+    for node in _exchanges(J.leaderboards_job(static_plans, data_dir("sf0.001"))):
+        out = node.output()
+        assert "metric" not in [out.apply(i).name() for i in range(out.size())]
+
+
 def test_league_tables_need_no_python_call_for_each_season(static_plans):
     assert "FlatMapGroups" not in _plan(J.league_table_job(static_plans, data_dir("sf0.001")))
